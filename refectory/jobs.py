@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refectory.functions.periods import month_range
-from refectory.operators import reports
+from refectory.operators import analytics, logs, people, rating, reports, tariff_audit, usage
 from refectory.plans.billing import BillingRun
-from refectory.session import new_work_dir
+from refectory.session import checkpoint_root, new_work_dir
 from refectory.sources.tables import Inputs
 
 # Months the stored log covers; the default billing range of the jobs.
@@ -93,3 +93,213 @@ def group_roster(spark: SparkSession, base: str) -> DataFrame:
 def account_cost_centres(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
     return reports.account_cost_centres(inputs.people, inputs.account_lookup)
+
+
+def resolve_people(spark: SparkSession, base: str) -> DataFrame:
+    """Every (swipe, card holder) match, and swipes that match nobody."""
+    run = billing_run(spark, base, "resolve_people")
+    out = rating.resolve_people(run.swipes(), run.inputs.people, "left")
+    return out.select("period", "id", "pin", "card_no", "user_id", "first_name", "last_name", "account")
+
+
+def match_tariffs(spark: SparkSession, base: str) -> DataFrame:
+    """Every (swipe, tariff) match, and swipes with no tariff."""
+    run = billing_run(spark, base, "match_tariffs")
+    cols = ["line_no", "meal", "income", "price", "start_min", "finish_min"]
+    out = rating.match_tariffs(run.swipes(), run.tariffs(), "left", columns=cols)
+    return out.select("period", "id", *cols)
+
+
+def daily_attendance(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "daily_attendance")
+    return analytics.daily_attendance(run.charges(), run.rules)
+
+
+def approx_distinct_diners(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_distinct_diners(billing_run(spark, base, "approx_distinct_diners").charges())
+
+
+def approx_swipe_minute_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_swipe_minute_quantiles(billing_run(spark, base, "approx_quantiles").charges())
+
+
+def approx_heavy_credentials(spark: SparkSession, base: str) -> DataFrame:
+    return usage.heavy_credentials(billing_run(spark, base, "heavy_credentials").swipes())
+
+
+def person_period_meals(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.person_period_meals(billing_run(spark, base, "person_period_meals").charges())
+
+
+def top_diners(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_diners(billing_run(spark, base, "top_diners").charges(), 10)
+
+
+def vegetarian_share(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "vegetarian_share")
+    return analytics.vegetarian_share(run.charges(), run.rules)
+
+
+def weekday_meal_profile(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "weekday_meal_profile")
+    return analytics.weekday_meal_profile(analytics.daily_attendance(run.charges(), run.rules))
+
+
+def account_running_totals(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.account_running_totals(billing_run(spark, base, "account_running_totals").charges())
+
+
+def account_change_vs_previous(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.account_change_vs_previous(billing_run(spark, base, "account_change").charges())
+
+
+def account_year_totals(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.account_year_totals(billing_run(spark, base, "account_year_totals").charges())
+
+
+def income_period_pivot(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "income_period_pivot")
+    return analytics.income_period_pivot(run.charges(), run.periods)
+
+
+def diner_retention(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "diner_retention")
+    return analytics.diner_retention(run.charges(), run.billed_periods())
+
+
+def idle_accounts(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "idle_accounts")
+    return analytics.idle_accounts(run.charges(), run.inputs.people, run.billed_periods())
+
+
+def statement_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "statement_reconciliation")
+    charges, readers = run.charges(), run.inputs.readers
+    billed = analytics.periods_frame(spark, run.billed_periods())
+    return analytics.statement_reconciliation(
+        reports.statement_lines(charges, readers, run.rules),
+        reports.account_totals(charges, run.rules),
+        reports.meal_totals(charges, run.rules),
+        billed,
+        run.rules,
+    )
+
+
+def repeat_swipes(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.repeat_swipes(billing_run(spark, base, "repeat_swipes").store_rated())
+
+
+def unpriced_swipes(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.unpriced_swipes(billing_run(spark, base, "unpriced_swipes").store_rated())
+
+
+def statement_audit_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of statement lines."""
+    run = billing_run(spark, base, "statement_audit_sample")
+    chosen = analytics.sample_charges(run.charges(), fraction, seed)
+    return reports.statement_lines(chosen, run.inputs.readers, run.rules)
+
+
+def attendance_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Diners forecast for 2025-04 to 2025-06 from the months before."""
+    run = billing_run(spark, base, "attendance_forecast")
+    att = analytics.daily_attendance(run.charges(), run.rules)
+    return analytics.attendance_forecast(att, month_range("2024-01", "2025-03"), month_range("2025-04", "2025-06"))
+
+
+def exemption_audit(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "exemption_audit")
+    return usage.exemption_audit(
+        run.swipes(), run.inputs.people, run.tariffs(), run.inputs.exempt_people, run.periods, run.rules
+    )
+
+
+def first_last_swipe(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "first_last_swipe")
+    return usage.first_last_swipe(rating.resolve_people(run.swipes(), run.inputs.people, "inner"))
+
+
+def group_dining(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "group_dining")
+    resolved = rating.resolve_people(run.swipes(), run.inputs.people, "inner")
+    return usage.group_dining(resolved, run.inputs.group_members)
+
+
+def reader_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    return usage.reader_hourly_load(billing_run(spark, base, "reader_hourly_load").swipes())
+
+
+def peak_quarter_hour(spark: SparkSession, base: str) -> DataFrame:
+    return usage.peak_quarter_hour(billing_run(spark, base, "peak_quarter_hour").swipes())
+
+
+def swipe_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "swipe_anomaly_scores")
+    return usage.swipe_anomaly_scores(rating.resolve_people(run.swipes(), run.inputs.people, "inner"))
+
+
+def credential_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "credential_conflicts")
+    return people.credential_conflicts(run.swipes(), run.inputs.people)
+
+
+def unknown_card_owner_guess(spark: SparkSession, base: str) -> DataFrame:
+    inputs = Inputs(spark, base)
+    return people.unknown_card_owner_guess(inputs.access_log, inputs.people)
+
+
+def credential_clusters(spark: SparkSession, base: str) -> DataFrame:
+    checkpoint_root(spark)
+    inputs = Inputs(spark, base)
+    return people.credential_clusters(spark, inputs.people, inputs.access_log)
+
+
+def people_quality(spark: SparkSession, base: str) -> DataFrame:
+    return people.people_quality(Inputs(spark, base).people)
+
+
+def namesake_groups(spark: SparkSession, base: str) -> DataFrame:
+    return people.namesake_groups(Inputs(spark, base).people)
+
+
+def log_quality(spark: SparkSession, base: str) -> DataFrame:
+    inputs = Inputs(spark, base)
+    return logs.log_quality(inputs.access_log, inputs.readers, default_periods())
+
+
+def duplicate_log_ids(spark: SparkSession, base: str) -> DataFrame:
+    return logs.duplicate_log_ids(Inputs(spark, base).access_log)
+
+
+def foreign_reader_pairs(spark: SparkSession, base: str) -> DataFrame:
+    inputs = Inputs(spark, base)
+    return logs.foreign_reader_pairs(inputs.access_log, inputs.readers)
+
+
+def late_log_rows(spark: SparkSession, base: str) -> DataFrame:
+    return logs.late_log_rows(Inputs(spark, base).access_log)
+
+
+def reader_outage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return logs.reader_outage_gaps(Inputs(spark, base).access_log, default_periods())
+
+
+def passback_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return logs.passback_alerts(Inputs(spark, base).access_log)
+
+
+def swipe_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return logs.swipe_sessions(Inputs(spark, base).access_log)
+
+
+def meal_price_history(spark: SparkSession, base: str) -> DataFrame:
+    return tariff_audit.meal_price_history(billing_run(spark, base, "meal_price_history").tariffs())
+
+
+def overlapping_tariffs(spark: SparkSession, base: str) -> DataFrame:
+    return tariff_audit.overlapping_tariffs(billing_run(spark, base, "overlapping_tariffs").tariffs())
+
+
+def tariff_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    run = billing_run(spark, base, "tariff_coverage_gaps")
+    return tariff_audit.tariff_coverage_gaps(run.tariffs(), run.inputs.readers, run.billed_periods())
