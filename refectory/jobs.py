@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refectory.functions.periods import month_range
 from refectory.operators import analytics, logs, people, rating, reports, tariff_audit, usage
+from refectory.plans import close, log_store, rebill
 from refectory.plans.billing import BillingRun
 from refectory.session import checkpoint_root, new_work_dir
+from refectory.sources import log_lines
 from refectory.sources.tables import Inputs
 
 # Months the stored log covers; the default billing range of the jobs.
@@ -303,3 +305,66 @@ def overlapping_tariffs(spark: SparkSession, base: str) -> DataFrame:
 def tariff_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     run = billing_run(spark, base, "tariff_coverage_gaps")
     return tariff_audit.tariff_coverage_gaps(run.tariffs(), run.inputs.readers, run.billed_periods())
+
+
+def close_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Close every month end to end; returns the statement lines of billed months."""
+    out_dir = new_work_dir(spark, "close_periods")
+    return close.close_periods(spark, Inputs(spark, base), default_periods(), out_dir,
+                               job="close", no_fallback_devices=NO_FALLBACK_DEVICES)
+
+
+def bill_from_stored_stages(spark: SparkSession, base: str) -> DataFrame:
+    """Store the tariff and swipe stages, then bill every month from them alone."""
+    run = billing_run(spark, base, "bill_from_stored_stages")
+    run.tariffs()
+    run.swipes()
+    return close.bill_from_stages(spark, run.work_dir, run.inputs, run.periods, run.rules)
+
+
+def stage_log_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Store the raw log partitioned by month and read it back."""
+    path = new_work_dir(spark, "stage_log_by_period")
+    log_store.stage_log(Inputs(spark, base).access_log, path)
+    return log_store.read_staged_log(spark, path)
+
+
+def parsed_delivery(spark: SparkSession, base: str, work: str):
+    """Parse the log re-export lines, store parsed rows and quarantine, and check that
+    together they hold every input line."""
+    lines = Inputs(spark, base).log_export
+    parsed, quarantine = log_lines.parse_export_lines(lines)
+    parsed.write.mode("overwrite").parquet(f"{work}/parsed")
+    quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    quarantine = spark.read.parquet(f"{work}/quarantine")
+    n_in, n_ok, n_bad = lines.count(), parsed.count(), quarantine.count()
+    if n_ok + n_bad != n_in:
+        raise RuntimeError(f"export parse lost lines: {n_ok} parsed + {n_bad} quarantined != {n_in}")
+    return parsed, quarantine
+
+
+def ingest_log_export(spark: SparkSession, base: str) -> DataFrame:
+    """Typed access-log rows parsed from the re-export lines (bad lines quarantined)."""
+    parsed, _ = parsed_delivery(spark, base, new_work_dir(spark, "ingest_log_export"))
+    return parsed
+
+
+def merge_log_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """The stored log with the parsed re-export delivery upserted, one row per id."""
+    work = new_work_dir(spark, "merge_log_delivery")
+    parsed, _ = parsed_delivery(spark, base, work)
+    merged = log_store.merge_log(Inputs(spark, base).access_log, parsed)
+    log_store.store_merged_log(merged, f"{work}/merged")
+    return spark.read.parquet(f"{work}/merged")
+
+
+def rebill_late_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Months whose swipes the merged delivery changes, each closed again."""
+    work = new_work_dir(spark, "rebill_late_periods")
+    parsed, _ = parsed_delivery(spark, base, work)
+    inputs = Inputs(spark, base)
+    log_store.store_merged_log(log_store.merge_log(inputs.access_log, parsed), f"{work}/merged")
+    merged = spark.read.parquet(f"{work}/merged")
+    return rebill.rebill_late_periods(spark, inputs, merged, default_periods(), f"{work}/closed",
+                                      no_fallback_devices=NO_FALLBACK_DEVICES)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refectory.functions.joins import bounded_broadcast
 from refectory.functions.periods import assign_periods
@@ -20,6 +21,12 @@ STATEMENT_COLUMNS = [
     "period", "first_name", "last_name", "phone", "account", "income", "meal", "note", "amount",
     "date", "vegetarian", "credential", "reader", "hm",
 ]
+STATEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.DateType() if c in ("period", "date") else T.IntegerType() if c == "amount" else T.StringType())
+        for c in STATEMENT_COLUMNS
+    ]
+)
 
 
 def reader_labels(readers: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class BillingRun:
         if name not in self._stored:
             df = build()
             if partitioned:
-                save_stage(df, self.path(name))
+                save_stage(df, self.path(name), self.periods)
                 stored = load_stage(self.spark, self.path(name), self.periods, require=False)
                 self._stored[name] = stored.select(*df.columns)
             else:

@@ -1,9 +1,11 @@
-"""Stored stages: tables partitioned by billing period.
+"""Stored stages: tables partitioned by billing period, with a period manifest.
 
 A stage is a Parquet table partitioned by ``period``.  Saving replaces only the
 periods present in the written rows (dynamic partition overwrite), so a rerun of one
-month leaves the other months untouched.  Loading by period reads only those
-partitions, and a requested period with no stored partition is an error.
+month leaves the other months untouched.  Each save also records which periods it
+covers in the stage's ``_periods`` manifest, even periods with no rows, so that
+"stored and empty" differs from "never stored".  Loading by period reads only those
+partitions; a requested period the manifest does not list is an error.
 """
 
 from __future__ import annotations
@@ -15,52 +17,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.functions.periods import normalize_periods
+from refectory.sources.files import list_names, write_text
 
+MANIFEST = "_periods"
 
-def partition_dir(path: str, period: dt.date) -> str:
-    return os.path.join(path, f"period={period.isoformat()}")
 
-
-def save_stage(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by period, replacing only the written periods."""
+def save_stage(df: DataFrame, path: str, periods=None, mode: str = "overwrite") -> None:
+    """Write ``df`` partitioned by period and record ``periods`` as stored."""
     (
         df.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
+    if periods is not None:
+        spark = df.sparkSession
+        for p in normalize_periods(periods):
+            write_text(spark, os.path.join(path, MANIFEST, p.isoformat()), p.isoformat())
 
 
 def stored_periods(spark: SparkSession, path: str) -> set[dt.date]:
-    """Periods that have a partition folder in a stored stage (a listing, no data scan)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return set()
-    out = set()
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("period="):
-            value = name.split("=", 1)[1]
-            if value != "__HIVE_DEFAULT_PARTITION__":
-                out.add(dt.date.fromisoformat(value))
-    return out
+    """Periods recorded in a stage's manifest (a small listing, no data scan)."""
+    return {dt.date.fromisoformat(n) for n in list_names(spark, os.path.join(path, MANIFEST))}
 
 
 def load_stage(spark: SparkSession, path: str, periods=None, require: bool = True) -> DataFrame:
     """Read a stored stage, restricted to ``periods`` (partition pruning).
 
-    With ``require=True`` a requested period with no stored partition raises, so a
+    With ``require=True`` a requested period missing from the manifest raises, so a
     missing stage is never billed as an empty month.
     """
+    if periods is not None:
+        periods = normalize_periods(periods)
+        if require:
+            missing = sorted(set(periods) - stored_periods(spark, path))
+            if missing:
+                raise FileNotFoundError(
+                    f"no stored stage at {path} for periods {[p.isoformat() for p in missing]}"
+                )
     df = spark.read.option("basePath", path).parquet(path)
     df = df.withColumn("period", F.col("period").cast("date"))
     if periods is None:
         return df
-    periods = normalize_periods(periods)
-    if require:
-        missing = sorted(set(periods) - stored_periods(spark, path))
-        if missing:
-            raise FileNotFoundError(f"no stored stage at {path} for periods {[p.isoformat() for p in missing]}")
     return df.where(F.col("period").isin(periods))

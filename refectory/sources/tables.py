@@ -7,7 +7,7 @@ columns the billing uses, so Parquet prunes the rest at the scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -64,14 +64,23 @@ def read_table(spark: SparkSession, base: str, name: str, columns=None) -> DataF
 
 @dataclass
 class Inputs:
-    """The input tables of one billing run, read lazily from one folder."""
+    """The input tables of one billing run, read lazily from one folder.
+
+    ``overrides`` replaces a table by a DataFrame (for example a merged log).
+    """
 
     spark: SparkSession
     base: str
+    overrides: dict = field(default_factory=dict)
 
     def table(self, name: str, columns=None) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name].select(*(columns or TABLE_COLUMNS[name]))
         return read_table(self.spark, self.base, name, columns)
 
+    def with_table(self, name: str, df: DataFrame) -> "Inputs":
+        return Inputs(self.spark, self.base, {**self.overrides, name: df})
+
     @property
     def access_log(self) -> DataFrame:
         return self.table("access_log")
