@@ -81,3 +81,21 @@ def assign_periods(df: DataFrame, periods, ts: str = "time", name: str = "period
         .withColumn(name, F.explode(F.when(t.isNull(), wanted).otherwise(F.array(own))))
         .where(F.array_contains(wanted, F.col(name)))
     )
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_as_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ read as UTC wall time, as a TIMESTAMP instant.
+
+    Event-time watermarks need TIMESTAMP; going through epoch microseconds keeps the
+    wall clock exact whatever the session time zone (no daylight-saving gaps).
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_micros(micros)
+
+
+def instant_as_ntz(ts: Column) -> Column:
+    """Inverse of ``ntz_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
