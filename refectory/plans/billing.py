@@ -83,7 +83,9 @@ class BillingRun:
         return self._stage("rated", self.rated)
 
     def charges(self) -> DataFrame:
-        return self._stage("charges", lambda: rating.billable_charges(self.rated(), self.rules))
+        """Billable charges, computed from the stored rated rows: both branches of the
+        repeat rule read the stored stage instead of re-running the joins."""
+        return self._stage("charges", lambda: rating.billable_charges(self.store_rated(), self.rules))
 
     def billed_periods(self) -> list:
         """Requested periods whose sheet has no reject (a small listing of months)."""

@@ -23,9 +23,15 @@ MANIFEST = "_periods"
 
 
 def save_stage(df: DataFrame, path: str, periods=None, mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by period and record ``periods`` as stored."""
+    """Write ``df`` partitioned by period and record ``periods`` as stored.
+
+    The rows are rebalanced by period first: adaptive execution splits a large month
+    into several tasks and merges small ones, so each month gets a few files of a
+    useful size instead of one small file per task.
+    """
     (
-        df.write.mode(mode)
+        df.hint("rebalance", "period")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
