@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refectory.functions.joins import bounded_broadcast
 from refectory.functions.text import CLOCK_PATTERN, int_or_zero, is_int_text, trim_unicode
@@ -23,6 +24,15 @@ TARIFF_COLUMNS = [
     "special_price",
 ]
 REJECT_COLUMNS = ["period", "line_no", "reason", "value"]
+TARIFF_SCHEMA = T.StructType(
+    [T.StructField("period", T.DateType()), T.StructField("line_no", T.IntegerType())]
+    + [T.StructField(c, T.IntegerType()) for c in ["day", "dow"]]
+    + [T.StructField(c, T.BooleanType()) for c in ["repeatable", "charge_youth"]]
+    + [T.StructField(c, T.StringType()) for c in ["income", "meal"]]
+    + [T.StructField(c, T.IntegerType()) for c in ["start_min", "finish_min"]]
+    + [T.StructField(c, T.StringType()) for c in ["device_name", "event_point_name"]]
+    + [T.StructField(c, T.IntegerType()) for c in ["price", "veg_price", "special_price"]]
+)
 
 
 def sheet_data_rows(sheet: DataFrame) -> DataFrame:

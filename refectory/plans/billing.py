@@ -46,11 +46,11 @@ class BillingRun:
             df = build()
             if partitioned:
                 save_stage(df, self.path(name), self.periods)
-                stored = load_stage(self.spark, self.path(name), self.periods, require=False)
+                stored = load_stage(self.spark, self.path(name), self.periods, require=False, schema=df.schema)
                 self._stored[name] = stored.select(*df.columns)
             else:
                 df.write.mode("overwrite").parquet(self.path(name))
-                self._stored[name] = self.spark.read.parquet(self.path(name))
+                self._stored[name] = self.spark.read.schema(df.schema).parquet(self.path(name))
         return self._stored[name]
 
     def sheet(self) -> DataFrame:

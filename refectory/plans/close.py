@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.functions.periods import normalize_periods
-from refectory.operators import reports
+from refectory.operators import rating, reports
+from refectory.operators.swipes import SWIPE_SCHEMA
+from refectory.operators.tariffs import TARIFF_SCHEMA
 from refectory.plans.billing import BillingRun
 from refectory.rules import DEFAULT_RULES, BillingRules
 from refectory.sources.files import list_names, read_text, write_text
@@ -110,7 +112,7 @@ def read_report(spark: SparkSession, out_dir: str, name: str, periods=None) -> D
     parts = []
     for run_id, ps in sorted(by_run.items()):
         path = os.path.join(out_dir, "runs", run_id, "reports", name)
-        if list_names(spark, path):
+        if any(n.startswith("period=") for n in list_names(spark, path)):
             parts.append(load_stage(spark, path, ps, require=False))
     if not parts:
         return None
@@ -163,11 +165,9 @@ def bill_from_stages(spark: SparkSession, stage_dir: str, inputs: Inputs, period
     The price sheets and the raw log are not read.  A requested period missing from
     either stage's manifest raises instead of billing an empty month.
     """
-    from refectory.operators import rating
-
     periods = normalize_periods(periods)
-    tariffs = load_stage(spark, os.path.join(stage_dir, "tariffs"), periods)
-    swipes = load_stage(spark, os.path.join(stage_dir, "swipes"), periods)
+    tariffs = load_stage(spark, os.path.join(stage_dir, "tariffs"), periods, schema=TARIFF_SCHEMA)
+    swipes = load_stage(spark, os.path.join(stage_dir, "swipes"), periods, schema=SWIPE_SCHEMA)
     rated = rating.rate_swipes(swipes, inputs.people, tariffs, inputs.exempt_people, rules)
     charges = rating.billable_charges(rated, rules)
     return reports.billing_statement(charges, inputs.readers, rules)

@@ -47,11 +47,12 @@ def stored_periods(spark: SparkSession, path: str) -> set[dt.date]:
     return {dt.date.fromisoformat(n) for n in list_names(spark, os.path.join(path, MANIFEST))}
 
 
-def load_stage(spark: SparkSession, path: str, periods=None, require: bool = True) -> DataFrame:
+def load_stage(spark: SparkSession, path: str, periods=None, require: bool = True, schema=None) -> DataFrame:
     """Read a stored stage, restricted to ``periods`` (partition pruning).
 
     With ``require=True`` a requested period missing from the manifest raises, so a
-    missing stage is never billed as an empty month.
+    missing stage is never billed as an empty month.  ``schema`` (with ``period``)
+    reads a stage that was saved with no rows at all.
     """
     if periods is not None:
         periods = normalize_periods(periods)
@@ -61,7 +62,10 @@ def load_stage(spark: SparkSession, path: str, periods=None, require: bool = Tru
                 raise FileNotFoundError(
                     f"no stored stage at {path} for periods {[p.isoformat() for p in missing]}"
                 )
-    df = spark.read.option("basePath", path).parquet(path)
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
     df = df.withColumn("period", F.col("period").cast("date"))
     if periods is None:
         return df
