@@ -35,10 +35,17 @@ def daily_attendance(charges: DataFrame, rules: BillingRules = DEFAULT_RULES) ->
     )
 
 
-def approx_distinct_diners(charges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct named diners per (period, day, meal)."""
+def approx_distinct_diners(charges: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct named diners per (period, day, meal).
+
+    Uses mergeable DataSketches HLL sketches: small groups are counted from a list
+    of hashed coupons (practically exact), large ones with about 0.8% standard
+    error at ``lg_config_k=14``.  Sketches are built map-side and merged, so a busy
+    group never gathers its identities in one place.
+    """
+    sketch = F.hll_sketch_agg(identity_col(), lg_config_k)
     return charges.groupBy("period", "day", "meal").agg(
-        F.approx_count_distinct(identity_col(), rsd).cast("long").alias("diners_est")
+        F.hll_sketch_estimate(sketch).cast("long").alias("diners_est")
     )
 
 
