@@ -22,3 +22,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact DISTINCT planned as one hash exchange on all columns, with both
+    aggregation phases after it.
+
+    Map-side partial aggregation only pays when duplicates are common; in the log
+    they are about one row in a hundred, so hashing every row twice before the
+    shuffle is wasted work.  The exchange already satisfies the aggregation's
+    distribution, so no second shuffle is planned.
+    """
+    return df.repartition(*df.columns).distinct()

@@ -29,18 +29,20 @@ def default_periods() -> list:
     return month_range(FIRST_MONTH, LAST_MONTH)
 
 
-def billing_run(spark: SparkSession, base: str, name: str, periods=None) -> BillingRun:
-    return BillingRun(spark, Inputs(spark, base), periods or default_periods(), new_work_dir(spark, name))
+def billing_run(spark: SparkSession, base: str, name: str, periods=None, store=()) -> BillingRun:
+    """A billing run over the tables of ``base``; ``store`` names the stages to write."""
+    return BillingRun(spark, Inputs(spark, base), periods or default_periods(), new_work_dir(spark, name),
+                      store=store)
 
 
 def extract_swipes(spark: SparkSession, base: str) -> DataFrame:
     """Dining swipes of every month, stored partitioned by period."""
-    return billing_run(spark, base, "extract_swipes").swipes()
+    return billing_run(spark, base, "extract_swipes", store=["swipes"]).swipes()
 
 
 def load_tariff_sheets(spark: SparkSession, base: str) -> DataFrame:
     """Validated price sheets as tariff rows, stored partitioned by period."""
-    return billing_run(spark, base, "load_tariff_sheets").tariffs()
+    return billing_run(spark, base, "load_tariff_sheets", store=["tariffs"]).tariffs()
 
 
 def tariff_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -50,12 +52,12 @@ def tariff_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def rate_swipes(spark: SparkSession, base: str) -> DataFrame:
     """Rated, non-exempt swipes, stored partitioned by period."""
-    return billing_run(spark, base, "rate_swipes").store_rated()
+    return billing_run(spark, base, "rate_swipes", store=["rated"]).store_rated()
 
 
 def billable_charges(spark: SparkSession, base: str) -> DataFrame:
     """Billable charges with the amount due, stored partitioned by period."""
-    return billing_run(spark, base, "billable_charges").charges()
+    return billing_run(spark, base, "billable_charges", store=["charges"]).charges()
 
 
 def billing_statement(spark: SparkSession, base: str) -> DataFrame:
@@ -316,7 +318,7 @@ def close_periods(spark: SparkSession, base: str) -> DataFrame:
 
 def bill_from_stored_stages(spark: SparkSession, base: str) -> DataFrame:
     """Store the tariff and swipe stages, then bill every month from them alone."""
-    run = billing_run(spark, base, "bill_from_stored_stages")
+    run = billing_run(spark, base, "bill_from_stored_stages", store=["tariffs", "swipes"])
     run.tariffs()
     run.swipes()
     return close.bill_from_stages(spark, run.work_dir, run.inputs, run.periods, run.rules)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refectory.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from refectory.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, distinct_rows
 from refectory.functions.text import identity, is_blank_name, true_only
 from refectory.operators.swipes import SWIPE_COLUMNS
 from refectory.rules import DEFAULT_RULES, BillingRules
@@ -29,6 +29,15 @@ EXEMPTION_RULES = [
 ]
 
 
+def _keyed(df: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row twice: with (``_kind`` 'b', ``_key`` = ``first``) and ('c', ``second``)."""
+    keys = F.array(
+        F.struct(F.lit("b").alias("_kind"), F.col(first).alias("_key")),
+        F.struct(F.lit("c").alias("_kind"), F.col(second).alias("_key")),
+    )
+    return df.select("*", F.explode(keys).alias("_k")).select("*", "_k._kind", "_k._key").drop("_k")
+
+
 def resolve_people(swipes: DataFrame, people: DataFrame, how: str = "left",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Pair each swipe with every card holder whose badge or card it shows.
@@ -37,25 +46,34 @@ def resolve_people(swipes: DataFrame, people: DataFrame, how: str = "left",
     gives one row; a swipe whose badge and card name two people gives two.  With
     ``how='left'`` a swipe matching nobody gives one row with NULL person columns.
     Output: the swipe's columns, then ``badge, card`` and ``PERSON_COLUMNS``.
+
+    The disjunction is one equi-join on (key kind, key): each swipe is looked up by
+    its pin among badges and by its card number among cards.  A card match whose
+    badge also matches the pin is the same person found twice and is dropped.  An
+    unmatched swipe keeps the empty row of its badge lookup when its card is unknown
+    too.  The swipes are read once; the card holders are broadcast when a count
+    proves them small, and otherwise both sides shuffle on the key, where adaptive
+    execution splits a hot key such as a shared guest pass.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    ppl = bounded_broadcast(people.select("badge", "card", *PERSON_COLUMNS), max_broadcast_rows)
-    s = swipes.alias("s")
-    p = ppl.alias("p")
-    pin, card_no = F.col("s.pin"), F.col("s.card_no")
-    badge, card = F.col("p.badge"), F.col("p.card")
-    by_badge = s.join(p, pin == badge, "inner")
-    by_card = s.join(p, (card_no == card) & ~true_only(pin == badge), "inner")
-    out = by_badge.select("s.*", "p.*").unionByName(by_card.select("s.*", "p.*"))
+    ppl = people.select("badge", "card", *PERSON_COLUMNS)
+    holders = bounded_broadcast(_keyed(ppl, "badge", "card").where(F.col("_key").isNotNull()), 2 * max_broadcast_rows)
+    s = swipes
     if how == "left":
-        nobody = (
-            s.join(ppl.select("badge").alias("b"), pin == F.col("b.badge"), "left_anti")
-            .join(ppl.select("card").alias("c"), F.col("card_no") == F.col("c.card"), "left_anti")
+        cards = bounded_broadcast(
+            ppl.where(F.col("card").isNotNull()).select(F.col("card").alias("card_no")).distinct()
+            .withColumn("_card_known", F.lit(True)),
+            max_broadcast_rows,
         )
-        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in ppl.schema.fields]
-        out = out.unionByName(nobody.select("*", *empty))
-    return out
+        s = s.join(cards, "card_no", "left").select(*swipes.columns, "_card_known")
+    joined = _keyed(s, "pin", "card_no").join(holders, ["_kind", "_key"], "left")
+    matched = F.col("user_id").isNotNull()
+    first_find = (F.col("_kind") == "b") | ~true_only(F.col("pin") == F.col("badge"))
+    keep = matched & first_find
+    if how == "left":
+        keep = keep | (~matched & (F.col("_kind") == "b") & F.col("_card_known").isNull())
+    return joined.where(keep).select(*swipes.columns, *ppl.columns)
 
 
 def match_tariffs(df: DataFrame, tariffs: DataFrame, how: str = "left",
@@ -83,7 +101,7 @@ def rated_rows(swipes: DataFrame, people: DataFrame, tariffs: DataFrame,
     named = resolve_people(swipes, people, "inner", max_broadcast_rows).where(
         ~is_blank_name(F.col("first_name"), F.col("last_name"))
     )
-    return match_tariffs(named, tariffs, max_broadcast_rows=max_broadcast_rows).select(*RATED_COLUMNS).distinct()
+    return distinct_rows(match_tariffs(named, tariffs, max_broadcast_rows=max_broadcast_rows).select(*RATED_COLUMNS))
 
 
 def exemption_conditions(rules: BillingRules = DEFAULT_RULES) -> dict[str, Column]:
@@ -131,25 +149,40 @@ def amount_due(rules: BillingRules = DEFAULT_RULES, special: bool = True) -> Col
     return out.otherwise(c("price"))
 
 
+def _meal_order():
+    rest = [c for c in RATED_COLUMNS if c not in ("minute", "id")]
+    return [F.col(c).asc_nulls_last() for c in ["minute", "id"] + rest]
+
+
 def once_per_meal_rank(rated: DataFrame) -> DataFrame:
     """Priced, non-repeatable rows with ``meal_rank``: 1 for the row the repeat rule keeps.
 
     One row per (period, day, meal, identity) is kept, readers ignored; all NULL
     identities form one group.  The kept row has the smallest minute, then id, then
-    the remaining columns in order, NULLs last.  A top-1 row number lets Spark cut
-    each group to one row per partition before the shuffle, so a hot identity (a
-    shared guest pass) does not pile up in one task.
+    the remaining columns in order, NULLs last.
     """
     once = rated.where(F.col("meal").isNotNull() & ~F.col("repeatable"))
-    rest = [c for c in RATED_COLUMNS if c not in ("minute", "id")]
-    order = [F.col(c).asc_nulls_last() for c in ["minute", "id"] + rest]
-    w = Window.partitionBy("period", "day", "meal", identity(F.col("first_name"), F.col("last_name"))).orderBy(*order)
+    w = Window.partitionBy("period", "day", "meal", identity(F.col("first_name"), F.col("last_name"))).orderBy(
+        *_meal_order()
+    )
     return once.withColumn("meal_rank", F.row_number().over(w))
 
 
 def billable_charges(rated: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
     """Every repeatable priced row, plus the kept row of each once-per-meal group,
-    with the amount due."""
-    repeat = rated.where(F.col("meal").isNotNull() & F.col("repeatable"))
-    kept = once_per_meal_rank(rated).where(F.col("meal_rank") == 1).drop("meal_rank")
-    return repeat.unionByName(kept).withColumn("amount", amount_due(rules).cast("int")).select(*CHARGE_COLUMNS)
+    with the amount due.
+
+    Both branches come from one window, so the rated rows are read once: a
+    repeatable row is its own group (its whole row is part of the group key, and
+    rated rows are distinct), a non-repeatable row shares the group of its period,
+    day, meal and identity.  Keeping ``row_number() == 1`` is a top-1 per group,
+    which Spark cuts per partition before the shuffle, so a hot identity (a shared
+    guest pass) never piles up in one task.
+    """
+    priced = rated.where(F.col("meal").isNotNull())
+    own_group = F.when(F.col("repeatable"), F.struct(*[F.col(c) for c in RATED_COLUMNS]))
+    w = Window.partitionBy(
+        "period", "day", "meal", identity(F.col("first_name"), F.col("last_name")), own_group
+    ).orderBy(*_meal_order())
+    kept = priced.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return kept.withColumn("amount", amount_due(rules).cast("int")).select(*CHARGE_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refectory.functions.joins import bounded_broadcast
+from refectory.functions.joins import bounded_broadcast, distinct_rows
 from refectory.functions.periods import assign_periods
 
 SWIPE_COLUMNS = [
@@ -63,4 +63,4 @@ def with_time_parts(df: DataFrame, ts: str = "time") -> DataFrame:
 def extract_swipes(log: DataFrame, readers: DataFrame, periods) -> DataFrame:
     """De-duplicated dining swipes of the requested periods (see module docstring)."""
     events = dining_events(online_events(log), readers)
-    return with_time_parts(assign_periods(events, periods)).select(*SWIPE_COLUMNS).distinct()
+    return distinct_rows(with_time_parts(assign_periods(events, periods)).select(*SWIPE_COLUMNS))

@@ -1,15 +1,17 @@
-"""One billing run: the stages of the chain, each stored once per period.
+"""One billing run: the stages of the chain, each computed once.
 
-``BillingRun`` computes the chain lazily and stores every stage it is asked for in
-its run folder, partitioned by period:
+``BillingRun`` computes the chain lazily.  Stages named in ``store`` are written to
+its run folder, partitioned by period, and read back:
 
     rejects  - invalid price-sheet cells (any reject keeps its month out of billing)
     tariffs  - normalised tariffs of the valid months
     swipes   - de-duplicated dining swipes
+    rated    - rated, non-exempt rows
     charges  - billable charges with the amount due
 
 Later stages read the stored earlier ones, which cuts the lineage: a lost executor
-recomputes from the last stored stage, not from the raw log.
+recomputes from the last stored stage, not from the raw log.  Stages not stored stay
+part of the lazy plan of the stage that uses them.
 """
 
 from __future__ import annotations
@@ -27,10 +29,15 @@ from refectory.sources.stages import load_stage, save_stage
 from refectory.sources.tables import Inputs
 
 
+STAGES = ("rejects", "tariffs", "swipes", "rated", "charges")
+
+
 class BillingRun:
     def __init__(self, spark: SparkSession, inputs: Inputs, periods, work_dir: str,
-                 rules: BillingRules = DEFAULT_RULES, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 rules: BillingRules = DEFAULT_RULES, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 store=STAGES):
         self.spark = spark
+        self.store = set(store)
         self.inputs = inputs
         self.periods = normalize_periods(periods)
         self.work_dir = work_dir
@@ -44,7 +51,9 @@ class BillingRun:
     def _stage(self, name: str, build, partitioned: bool = True) -> DataFrame:
         if name not in self._stored:
             df = build()
-            if partitioned:
+            if name not in self.store:
+                self._stored[name] = df
+            elif partitioned:
                 save_stage(df, self.path(name), self.periods)
                 stored = load_stage(self.spark, self.path(name), self.periods, require=False, schema=df.schema)
                 self._stored[name] = stored.select(*df.columns)
@@ -83,8 +92,7 @@ class BillingRun:
         return self._stage("rated", self.rated)
 
     def charges(self) -> DataFrame:
-        """Billable charges, computed from the stored rated rows: both branches of the
-        repeat rule read the stored stage instead of re-running the joins."""
+        """Billable charges from the rated rows (stored ones when ``rated`` is stored)."""
         return self._stage("charges", lambda: rating.billable_charges(self.store_rated(), self.rules))
 
     def billed_periods(self) -> list:

@@ -89,9 +89,12 @@ def close_run(spark: SparkSession, inputs: Inputs, periods, out_dir: str, job: s
     for name, df in frames.items():
         if df is None:
             continue
+        # Computed once, written as the typed table and as the CSV export.
+        df = df.persist()
         write_report(df, os.path.join(run_dir, "reports", name), fmt="parquet")
         if export_csv:
             write_report(df, os.path.join(run_dir, "export", name), fmt="csv")
+        df.unpersist()
     for p in periods:
         record = {"run": run_id, "job": job, "billed": p in billed}
         write_text(spark, _marker(out_dir, p), json.dumps(record))
