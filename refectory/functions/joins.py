@@ -24,13 +24,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact DISTINCT planned as one hash exchange on all columns, with both
-    aggregation phases after it.
-
-    Map-side partial aggregation only pays when duplicates are common; in the log
-    they are about one row in a hundred, so hashing every row twice before the
-    shuffle is wasted work.  The exchange already satisfies the aggregation's
-    distribution, so no second shuffle is planned.
+def distinct_rows(df: DataFrame, keys=None) -> DataFrame:
+    """Exact DISTINCT planned as one hash exchange, with both aggregation phases
+    after it.
+
+    ``keys`` may be any subset of the columns that equal rows share (for example an
+    event id): hashing on it is cheaper and still puts equal rows together, and the
+    exchange already satisfies the aggregation's distribution, so no second shuffle
+    is planned.  Map-side partial aggregation is skipped on purpose: it only pays when
+    duplicates are common, and in the log they are about one row in a hundred.
     """
-    return df.repartition(*df.columns).distinct()
+    return df.repartition(*(keys or df.columns)).distinct()

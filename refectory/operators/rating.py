@@ -101,7 +101,8 @@ def rated_rows(swipes: DataFrame, people: DataFrame, tariffs: DataFrame,
     named = resolve_people(swipes, people, "inner", max_broadcast_rows).where(
         ~is_blank_name(F.col("first_name"), F.col("last_name"))
     )
-    return distinct_rows(match_tariffs(named, tariffs, max_broadcast_rows=max_broadcast_rows).select(*RATED_COLUMNS))
+    rated = match_tariffs(named, tariffs, max_broadcast_rows=max_broadcast_rows).select(*RATED_COLUMNS)
+    return distinct_rows(rated, ["period", "id"])
 
 
 def exemption_conditions(rules: BillingRules = DEFAULT_RULES) -> dict[str, Column]:

@@ -63,4 +63,7 @@ def with_time_parts(df: DataFrame, ts: str = "time") -> DataFrame:
 def extract_swipes(log: DataFrame, readers: DataFrame, periods) -> DataFrame:
     """De-duplicated dining swipes of the requested periods (see module docstring)."""
     events = dining_events(online_events(log), readers)
-    return distinct_rows(with_time_parts(assign_periods(events, periods)).select(*SWIPE_COLUMNS))
+    # Copies of a row share (period, id): shuffle on that, then derive the time parts
+    # and de-duplicate after the exchange, in parallel.
+    spread = assign_periods(events, periods).repartition("period", "id")
+    return distinct_rows(with_time_parts(spread).select(*SWIPE_COLUMNS), ["period", "id"])

@@ -81,7 +81,8 @@ def close_run(spark: SparkSession, inputs: Inputs, periods, out_dir: str, job: s
     periods = normalize_periods(periods)
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     run_dir = os.path.join(out_dir, "runs", run_id)
-    run = BillingRun(spark, inputs, periods, os.path.join(run_dir, "stages"), rules)
+    run = BillingRun(spark, inputs, periods, os.path.join(run_dir, "stages"), rules,
+                     store=("rejects", "tariffs", "swipes", "charges"))
     rejects = run.rejects()
     rejects.write.mode("overwrite").partitionBy("period").parquet(os.path.join(run_dir, "rejects"))
     billed = run.billed_periods()
