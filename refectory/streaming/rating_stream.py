@@ -50,7 +50,11 @@ def _order_key() -> F.Column:
 
 
 def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
-    """(repeat charges, once-per-meal candidates, unknown cards) of one micro-batch."""
+    """(repeat charges, once-per-meal candidates, unknown cards) of one micro-batch.
+
+    ``batch`` should be persisted by the caller: the swipes feed both the rating and
+    the unknown-card check.
+    """
     swipes = extract_swipes(batch, static["readers"], periods)
     rated = rating.rate_swipes(swipes, static["people"], static["tariffs"], static["exempt_people"], rules)
     priced = rated.where(F.col("meal").isNotNull()).withColumn("amount", rating.amount_due(rules).cast("int"))
@@ -61,12 +65,12 @@ def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
     rest = [c for c in STREAM_ROW_COLUMNS if c not in GROUP]
     cands = once.groupBy(*GROUP).agg(F.min(F.struct(_order_key().alias("k"), *rest)).alias("c"))
     cands = cands.select(*GROUP, "c.k", *[F.col(f"c.{c}").alias(c) for c in rest])
-    # Unknown cards: each swipe once, NULL-time swipes with period NULL.
-    dining = extract_swipes(batch, static["readers"], periods).where(F.col("day").isNotNull())
-    timeless = extract_swipes(batch.where(F.col("time").isNull()), static["readers"], periods[:1]).withColumn(
+    # Unknown cards: each swipe once; a swipe with no time once, with period NULL.
+    timed = swipes.where(F.col("day").isNotNull())
+    timeless = swipes.where(F.col("day").isNull()).drop("period").distinct().withColumn(
         "period", F.lit(None).cast("date")
     )
-    resolved = rating.resolve_people(dining.unionByName(timeless), static["people"], "left")
+    resolved = rating.resolve_people(timed.unionByName(timeless), static["people"], "left")
     unknown = resolved.where(is_blank_name(F.col("first_name"), F.col("last_name"))).select(
         "period", "day", "hm", "card_no", "device_name", "event_point_name"
     )
@@ -83,10 +87,12 @@ def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
     periods = normalize_periods(periods)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         repeat, cands, unknown = rate_batch(batch, static, periods, rules)
         write_batch(repeat, os.path.join(out_dir, "repeat"), batch_id)
         write_batch(cands, os.path.join(out_dir, "candidates"), batch_id)
         write_batch(unknown, os.path.join(out_dir, "unknown"), batch_id)
+        batch.unpersist()
 
     q = (
         stream.dropDuplicates(["id"])
