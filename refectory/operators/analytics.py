@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refectory.functions.text import identity
-from refectory.operators.rating import amount_due, once_per_meal_rank
+from refectory.operators.rating import once_per_meal_rank
 from refectory.rules import DEFAULT_RULES, BillingRules
 
 

@@ -13,7 +13,6 @@ from refectory.functions.sequences import running_max_before, sessionize, with_p
 from refectory.operators import people as people_ops
 from refectory.operators import rating, swipes
 from tests import golden
-from tests.conftest import data_dir
 
 
 def test_resolve_people_equals_or_join(spark):
