@@ -7,6 +7,8 @@ a fresh run folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refectory.functions.periods import month_range
@@ -15,6 +17,7 @@ from refectory.plans import close, log_store, rebill
 from refectory.plans.billing import BillingRun
 from refectory.session import checkpoint_root, new_work_dir
 from refectory.sources import log_lines
+from refectory.sources.reports import write_report
 from refectory.sources.tables import Inputs
 
 # Months the stored log covers; the default billing range of the jobs.
@@ -35,6 +38,14 @@ def billing_run(spark: SparkSession, base: str, name: str, periods=None, store=(
                       store=store)
 
 
+def written_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a report as one CSV file set per period (with header, in report order)
+    and return it; the report is computed once for both."""
+    df = df.persist()
+    write_report(df, os.path.join(new_work_dir(spark, name), name), fmt="csv")
+    return df
+
+
 def extract_swipes(spark: SparkSession, base: str) -> DataFrame:
     """Dining swipes of every month, stored partitioned by period."""
     return billing_run(spark, base, "extract_swipes", store=["swipes"]).swipes()
@@ -61,28 +72,30 @@ def billable_charges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def billing_statement(spark: SparkSession, base: str) -> DataFrame:
-    run = billing_run(spark, base, "billing_statement")
-    return reports.billing_statement(run.charges(), run.inputs.readers, run.rules)
+    run = billing_run(spark, base, "billing_statement", store=["charges"])
+    return written_report(spark, "billing_statement",
+                          reports.billing_statement(run.charges(), run.inputs.readers, run.rules))
 
 
 def meal_totals(spark: SparkSession, base: str) -> DataFrame:
-    run = billing_run(spark, base, "meal_totals")
-    return reports.meal_totals(run.charges(), run.rules)
+    run = billing_run(spark, base, "meal_totals", store=["charges"])
+    return written_report(spark, "meal_totals", reports.meal_totals(run.charges(), run.rules))
 
 
 def account_totals(spark: SparkSession, base: str) -> DataFrame:
-    run = billing_run(spark, base, "account_totals")
-    return reports.account_totals(run.charges(), run.rules)
+    run = billing_run(spark, base, "account_totals", store=["charges"])
+    return written_report(spark, "account_totals", reports.account_totals(run.charges(), run.rules))
 
 
 def reader_usage(spark: SparkSession, base: str) -> DataFrame:
     inputs = Inputs(spark, base)
-    return reports.reader_usage(inputs.access_log, inputs.readers, default_periods(), NO_FALLBACK_DEVICES)
+    usage = reports.reader_usage(inputs.access_log, inputs.readers, default_periods(), NO_FALLBACK_DEVICES)
+    return written_report(spark, "reader_usage", usage)
 
 
 def unknown_cards(spark: SparkSession, base: str) -> DataFrame:
     run = billing_run(spark, base, "unknown_cards")
-    return reports.unknown_cards(run.swipes(), run.inputs.people)
+    return written_report(spark, "unknown_cards", reports.unknown_cards(run.swipes(), run.inputs.people))
 
 
 def roster(spark: SparkSession, base: str) -> DataFrame:
