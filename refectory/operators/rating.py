@@ -1,9 +1,8 @@
 """Rating: swipes to card holders, tariffs, exemptions and billable charges.
 
 Resolution is a theta join on ``badge = pin OR card = card_no``.  Spark would plan
-that disjunction as a nested loop, so it is built from two equi-joins whose results
-are disjoint (the card join keeps only pairs whose badge does not also match) plus,
-for the left form, the swipes that match on neither key.
+that disjunction as a nested loop, so it is rewritten as one equi-join on (key kind,
+key); see ``resolve_people``.
 """
 
 from __future__ import annotations
