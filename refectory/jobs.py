@@ -98,6 +98,12 @@ def unknown_cards(spark: SparkSession, base: str) -> DataFrame:
     return written_report(spark, "unknown_cards", reports.unknown_cards(run.swipes(), run.inputs.people))
 
 
+def reader_label_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Charges at dining readers without a display label, per period and reader."""
+    run = billing_run(spark, base, "reader_label_gaps")
+    return reports.reader_label_gaps(run.charges(), run.inputs.readers)
+
+
 def roster(spark: SparkSession, base: str) -> DataFrame:
     return reports.roster(Inputs(spark, base).people)
 

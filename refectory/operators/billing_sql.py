@@ -240,3 +240,11 @@ SELECT a.account,
   (SELECT k.lookup_value FROM account_lookup AS k
    WHERE lower(k.lookup_key) = lower(a.account) ORDER BY k.row_no LIMIT 1) AS cost_centre
 FROM accounts AS a"""
+
+READER_LABEL_GAPS_SQL = f"""WITH {CHAIN},
+labels AS (SELECT device_name, event_point_name, min(label) AS label FROM readers GROUP BY ALL)
+SELECT c.period, c.device_name, c.event_point_name, count(*) AS lines, CAST(sum(c.amount) AS BIGINT) AS amount
+FROM charges AS c JOIN labels AS l
+  ON l.device_name = c.device_name AND l.event_point_name = c.event_point_name
+WHERE l.label IS NULL
+GROUP BY c.period, c.device_name, c.event_point_name"""

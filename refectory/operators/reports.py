@@ -190,3 +190,14 @@ def account_cost_centres(people: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     accounts = people.where(F.col("account").isNotNull()).select("account").distinct()
     return accounts.join(first, F.lower(F.col("account")) == F.col("key"), "left").select("account", "cost_centre")
+
+
+def reader_label_gaps(charges: DataFrame, readers: DataFrame) -> DataFrame:
+    """Charges at dining readers that have no display label, per period and reader:
+    the statement lines whose reader column stays blank, and their amount."""
+    unlabelled = bounded_broadcast(reader_labels(readers).where(F.col("label").isNull()).select(*PAIR))
+    return (
+        charges.join(unlabelled, PAIR, "left_semi")
+        .groupBy("period", *PAIR)
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("long").alias("amount"))
+    )

@@ -26,6 +26,7 @@ CASES = {
     "reader_usage": billing_sql.READER_USAGE_SQL,
     "unknown_cards": billing_sql.UNKNOWN_CARDS_SQL,
     "roster": billing_sql.ROSTER_SQL,
+    "reader_label_gaps": billing_sql.READER_LABEL_GAPS_SQL,
     "group_roster": billing_sql.GROUP_ROSTER_SQL,
     "account_cost_centres": billing_sql.ACCOUNT_COST_CENTRES_SQL,
     "resolve_people": billing_sql.RESOLVE_PEOPLE_SQL,
