@@ -151,6 +151,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         o, n = labels.alias("o"), new.alias("n")
         changed = n.join(o, "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
