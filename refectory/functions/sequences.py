@@ -2,9 +2,9 @@
 
 A window partitioned only by a key (a card, a badge, a controller) sends every row
 of that key to one task; a shared guest pass or a busy controller can hold a third
-of the log.  These helpers partition by key *and day*, solve each day in its own
-task, and carry what crosses midnight through a per-(key, day) summary, which has
-at most one row per key and day.
+of the log.  These helpers partition by key *and time bucket* (an hour by default),
+solve each bucket in its own task, and carry what crosses a bucket boundary through
+a per-(key, bucket) summary, which has at most one row per key and bucket.
 """
 
 from __future__ import annotations
@@ -14,7 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_day"
+BUCKET = "_bucket"
+# Width of a time bucket: any unit ``date_trunc`` accepts.
+DEFAULT_UNIT = "hour"
+
+
+def _bucket(ts: str, unit: str):
+    return F.date_trunc(unit, F.col(ts))
 
 
 def _join_summary(x: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
@@ -24,15 +30,16 @@ def _join_summary(x: DataFrame, summary: DataFrame, keys: list[str]) -> DataFram
     return x.join(s, on, "left").drop(*[f"_s_{k}" for k in keys])
 
 
-def with_previous(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str], carry: list[str]) -> DataFrame:
+def with_previous(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str], carry: list[str],
+                  unit: str = DEFAULT_UNIT) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``carry``: the value of the previous row of
     the same key in (``ts``, ``tiebreak``) order, NULL for a key's first row.
 
-    ``ts`` must not be NULL.  Rows are ordered within (key, day); the first row of a
-    day takes the last row of the key's nearest earlier day from the summary.
+    ``ts`` must not be NULL.  Rows are ordered within (key, bucket); the first row of
+    a bucket takes the last row of the key's nearest earlier bucket from the summary.
     """
     order = [ts] + list(tiebreak)
-    x = df.withColumn(BUCKET, F.to_date(F.col(ts)))
+    x = df.withColumn(BUCKET, _bucket(ts, unit))
     w = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c) for c in order])
     x = x.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry}).withColumn("_first", F.row_number().over(w) == 1)
     sort_key = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
@@ -44,17 +51,18 @@ def with_previous(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str],
     return j.select(*df.columns, *prevs)
 
 
-def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str], gap_seconds: int) -> DataFrame:
+def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str], gap_seconds: int,
+               unit: str = DEFAULT_UNIT) -> DataFrame:
     """Add ``session_start``: the time of the first event of the event's session.
 
     A session starts at a key's first event and wherever the silence since the
-    previous event exceeds ``gap_seconds``.  Sessions may run across midnight; the
-    start is carried forward over the per-(key, day) summary.
+    previous event exceeds ``gap_seconds``.  Sessions may run across buckets; the
+    start is carried forward over the per-(key, bucket) summary.
     """
-    prev = with_previous(df, keys, ts, tiebreak, [ts])
+    prev = with_previous(df, keys, ts, tiebreak, [ts], unit)
     gap = F.timestamp_diff("SECOND", F.col(f"prev_{ts}"), F.col(ts))
     x = prev.withColumn("_start", F.when(F.col(f"prev_{ts}").isNull() | (gap > gap_seconds), F.col(ts)))
-    x = x.withColumn(BUCKET, F.to_date(F.col(ts)))
+    x = x.withColumn(BUCKET, _bucket(ts, unit))
     order = [F.col(c) for c in [ts] + list(tiebreak)]
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.withColumn("_in_day", F.last("_start", ignorenulls=True).over(w))
