@@ -30,6 +30,7 @@ from refectory.operators import rating
 from refectory.operators.swipes import extract_swipes
 from refectory.rules import DEFAULT_RULES, BillingRules
 from refectory.streaming.batches import read_batches, run_available, write_batch
+from refectory.streaming.log_streams import first_copies
 
 GROUP = ["period", "day", "meal", "_identity"]
 STREAM_CHARGE_COLUMNS = [
@@ -78,11 +79,12 @@ def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
 
 
 def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
-                  rules: BillingRules = DEFAULT_RULES) -> None:
+                  rules: BillingRules = DEFAULT_RULES, horizon: str | None = "90 days") -> None:
     """Run the continuous rating over everything that has landed.
 
     ``static`` holds the fixed ``people``, ``readers``, ``exempt_people`` and loaded
-    ``tariffs``.  Progress and the seen-id state live in the checkpoint folder.
+    ``tariffs``.  Progress and the seen-id state (bounded by ``horizon`` of arrival
+    time, see ``log_streams.first_copies``) live in the checkpoint folder.
     """
     periods = normalize_periods(periods)
 
@@ -95,7 +97,7 @@ def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
         batch.unpersist()
 
     q = (
-        stream.dropDuplicates(["id"])
+        first_copies(stream, horizon)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .trigger(availableNow=True)
