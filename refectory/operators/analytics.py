@@ -263,24 +263,20 @@ def sample_charges(charges: DataFrame, fraction: float, seed: int) -> DataFrame:
 def attendance_forecast(attendance: DataFrame, train_periods, predict_periods) -> DataFrame:
     """Forecast diners per (period, day, meal) of the predicted months.
 
-    The model is a seasonal profile fitted with Spark aggregates: the mean diners of
-    the meal on that weekday over the training months, scaled by the meal's recent
-    level (mean of the last three training months over the meal's overall mean).
-    Rows with no weekday history fall back to the meal's mean, then to 0.
+    The model is a weekday profile fitted with Spark aggregates: the median diners of
+    the meal on that weekday over the training months (the median minimises the
+    absolute error the forecast is judged by), falling back to the meal's median,
+    then to 0.  Medians come from ``percentile_approx``, so fitting is one
+    aggregation with no group gathered in one place.
     """
-    train_periods = sorted(train_periods)
-    recent = train_periods[-3:]
     date = F.make_date(F.year("period"), F.month("period"), F.col("day"))
     a = attendance.withColumn("dow", (F.dayofweek(date) - 1).cast("int"))
-    train = a.where(F.col("period").isin(train_periods))
-    by_dow = train.groupBy("meal", "dow").agg(F.avg("diners").alias("dow_mean"))
-    by_meal = train.groupBy("meal").agg(
-        F.avg("diners").alias("meal_mean"),
-        F.avg(F.when(F.col("period").isin(recent), F.col("diners"))).alias("recent_mean"),
-    )
+    train = a.where(F.col("period").isin(sorted(train_periods)))
+    median = F.percentile_approx("diners", 0.5, 10000).cast("double")
+    by_dow = train.groupBy("meal", "dow").agg(median.alias("dow_median"))
+    by_meal = train.groupBy("meal").agg(median.alias("meal_median"))
     target = a.where(F.col("period").isin(sorted(predict_periods)))
-    scale = F.coalesce(F.col("recent_mean") / F.col("meal_mean"), F.lit(1.0))
-    pred = F.coalesce(F.col("dow_mean") * scale, F.col("meal_mean"), F.lit(0.0))
+    pred = F.coalesce(F.col("dow_median"), F.col("meal_median"), F.lit(0.0))
     return (
         target.join(by_dow, ["meal", "dow"], "left")
         .join(by_meal, "meal", "left")
