@@ -30,7 +30,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refectory.functions.joins import bounded_broadcast
 from refectory.llm.fm_index import FMIndex
 from refectory.llm.stored import stored
 from refectory.llm.words import scramble, slices, split_words, text_shingles
@@ -43,8 +42,9 @@ MOST_WINDOWS = 64
 HOT_PLACES = 50_000
 # Characters of text in one shard, which bounds a task's memory.
 SHARD_CHARS = 12_000_000
-# Documents with candidates up to which they are sent to the texts, not the texts to them.
-BROADCAST_DOCS = 300_000
+# Up to this many places in the texts (about 24 bytes each) they are sent to the texts;
+# beyond it the texts are shuffled to them.
+BROADCAST_PLACES = 5_000_000
 
 
 def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
@@ -218,8 +218,11 @@ def repeated_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def _with(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with the rows found for them; a NULL doc_id is an id like any other."""
-    found = bounded_broadcast(found.withColumnsRenamed({"doc_id": "_id", "version": "_version"}), BROADCAST_DOCS)
+    """``docs`` joined with the rows of ``found``, whose last column lists places in a text;
+    a NULL doc_id is an id like any other."""
+    places = found.agg(F.sum(F.size(found.columns[-1]))).first()[0] or 0
+    found = found.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
+    found = F.broadcast(found) if places <= BROADCAST_PLACES else found
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     return docs.join(found, same, how).drop("_id", "_version")
 
