@@ -18,8 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refectory.functions.joins import bounded_broadcast
+from refectory.llm.stored import stored
+
 # Pages aligned for each host; a template needs at least three different ones.
 SAMPLE_PAGES = 8
+# Up to this many hosts, their samples and templates are sent to the pages.
+BROADCAST_HOSTS = 20_000
 LEAST_PAGES = 3
 MAX_DEPTH = 100
 
@@ -162,7 +167,7 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
+def host_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """host and template of each host of ``pages`` (host, html) with enough pages.
 
     Up to ``SAMPLE_PAGES`` different pages are taken by hash; the choice is limited within
@@ -171,7 +176,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     marked = pages.where("html IS NOT NULL").select("host", F.xxhash64("html").alias("version"), "html")
     number = F.dense_rank().over(Window.partitionBy("host").orderBy("version"))
     chosen = marked.select("host", "version").distinct().withColumn("n", number).where(F.col("n") <= SAMPLE_PAGES)
-    sample = marked.join(chosen.select("host", "version"), ["host", "version"]).dropDuplicates(["host", "version"])
+    chosen = stored(spark, chosen.select("host", "version"), "sample-pages")
+    chosen = bounded_broadcast(chosen, BROADCAST_HOSTS * SAMPLE_PAGES)
+    sample = marked.join(chosen, ["host", "version"]).dropDuplicates(["host", "version"])
 
     def induce(group: pa.Table) -> pa.Table:
         found = induce_template(group["html"].to_pylist())
@@ -180,10 +187,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return sample.groupBy("host").applyInArrow(induce, "host string, template array<string>")
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of each row of ``pages`` (page_id, url, html)."""
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    joined = hosted.join(host_templates(hosted.select("host", "html")), "host", "left").select("page_id", "url", "html", "template")
+    templates = stored(spark, host_templates(spark, hosted.select("host", "html")), "page-templates")
+    joined = hosted.join(bounded_broadcast(templates, BROADCAST_HOSTS), "host", "left").select("page_id", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,5 +205,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    texts = extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    texts = extract_main_text(spark, spark.read.parquet(f"{folder}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
