@@ -83,19 +83,12 @@ def assign_periods(df: DataFrame, periods, ts: str = "time", name: str = "period
     )
 
 
-_EPOCH = "1970-01-01 00:00:00"
+def wall_seconds(ts: Column) -> Column:
+    """Seconds since 1970 on the clock that a TIMESTAMP_NTZ shows, with microseconds.
 
-
-def ntz_as_instant(ts: Column) -> Column:
-    """A TIMESTAMP_NTZ read as UTC wall time, as a TIMESTAMP instant.
-
-    Event-time watermarks need TIMESTAMP; going through epoch microseconds keeps the
-    wall clock exact whatever the session time zone (no daylight-saving gaps).
+    Built from the clock's own fields: the difference of two wall times then never depends
+    on the session time zone, whose clock changes would add or skip an hour.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
-    return F.timestamp_micros(micros)
-
-
-def instant_as_ntz(ts: Column) -> Column:
-    """Inverse of ``ntz_as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
+    days = F.unix_date(ts.cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60 + F.date_part(F.lit("SECOND"), ts)

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refectory.functions.periods import wall_seconds
+
 BUCKET = "_bucket"
 # Width of a time bucket: any unit ``date_trunc`` accepts.
 DEFAULT_UNIT = "hour"
@@ -60,7 +62,7 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, tiebreak: list[str], gap
     start is carried forward over the per-(key, bucket) summary.
     """
     prev = with_previous(df, keys, ts, tiebreak, [ts], unit)
-    gap = F.timestamp_diff("SECOND", F.col(f"prev_{ts}"), F.col(ts))
+    gap = (wall_seconds(F.col(ts)) - wall_seconds(F.col(f"prev_{ts}"))).cast("long")
     x = prev.withColumn("_start", F.when(F.col(f"prev_{ts}").isNull() | (gap > gap_seconds), F.col(ts)))
     x = x.withColumn(BUCKET, _bucket(ts, unit))
     order = [F.col(c) for c in [ts] + list(tiebreak)]

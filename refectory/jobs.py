@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refectory.functions.periods import month_range
 from refectory.operators import analytics, logs, people, rating, reports, tariff_audit, usage
@@ -40,10 +41,13 @@ def billing_run(spark: SparkSession, base: str, name: str, periods=None, store=(
 
 def written_report(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Write a report as one CSV file set per period (with header, in report order)
-    and return it; the report is computed once for both."""
-    df = df.persist()
-    write_report(df, os.path.join(new_work_dir(spark, name), name), fmt="csv")
-    return df
+    and return it.  The report is computed once, into a table that both read."""
+    folder = new_work_dir(spark, name)
+    df.withColumn("_order", F.monotonically_increasing_id()).write.parquet(os.path.join(folder, "rows"))
+    rows = spark.read.parquet(os.path.join(folder, "rows"))
+    report = rows.orderBy("_order").drop("_order")
+    write_report(report, os.path.join(folder, name), fmt="csv")
+    return report
 
 
 def extract_swipes(spark: SparkSession, base: str) -> DataFrame:
@@ -319,6 +323,11 @@ def meal_price_history(spark: SparkSession, base: str) -> DataFrame:
     return tariff_audit.meal_price_history(billing_run(spark, base, "meal_price_history").tariffs())
 
 
+def tariff_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price-sheet lines that differ from the month before."""
+    return tariff_audit.tariff_changes(billing_run(spark, base, "tariff_changes").tariffs())
+
+
 def overlapping_tariffs(spark: SparkSession, base: str) -> DataFrame:
     return tariff_audit.overlapping_tariffs(billing_run(spark, base, "overlapping_tariffs").tariffs())
 

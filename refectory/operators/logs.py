@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refectory.functions.joins import bounded_broadcast
-from refectory.functions.periods import next_period, normalize_periods, ntz_literal, period_of
+from refectory.functions.periods import next_period, normalize_periods, ntz_literal, period_of, wall_seconds
 from refectory.functions.sequences import running_max_before, sessionize, with_previous
 from refectory.operators.swipes import PAIR, reader_pairs
 from refectory.sources.tables import ACCESS_LOG_COLUMNS
@@ -30,7 +30,7 @@ def mark_readers(log: DataFrame, readers: DataFrame) -> DataFrame:
 
 def log_quality(log: DataFrame, readers: DataFrame, periods) -> DataFrame:
     """Monthly health figures of the raw log, plus one row (period NULL) for rows with
-    a NULL time or a time outside the requested span."""
+    a NULL time or a time outside the requested span.  Months without rows have zeros."""
     periods = normalize_periods(periods)
     lo, hi = ntz_literal(periods[0]), ntz_literal(next_period(periods[-1]))
     t = F.col("time")
@@ -45,7 +45,11 @@ def log_quality(log: DataFrame, readers: DataFrame, periods) -> DataFrame:
         F.count(F.when(F.col("dining"), 1)).alias("dining"),
         F.count(F.when(F.col("cross_pair"), 1)).alias("cross_pairs"),
     )
-    return agg.select("period", "rows", "ids", "no_serial", "no_credential", "dining", "cross_pairs")
+    every = log.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, periods), F.lit(None))).alias("month"))
+    figures = ["rows", "ids", "no_serial", "no_credential", "dining", "cross_pairs"]
+    return every.join(agg, F.col("month").eqNullSafe(F.col("period")), "left").select(
+        F.col("month").alias("period"), *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in figures)
+    )
 
 
 def duplicate_log_ids(log: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def late_log_rows(log: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
     the greatest time among events with a smaller id."""
     ev = distinct_events(log.select("id", "time")).where(F.col("time").isNotNull())
     x = running_max_before(ev, "id", "time")
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("time"), F.col("max_before"))
+    lag_us = ((wall_seconds(F.col("max_before")) - wall_seconds(F.col("time"))) * 1_000_000).cast("long")
     return x.where(lag_us > int(max_lag_hours * 3600 * 1_000_000)).select(
         "id", "time", (lag_us / 3.6e9).cast("double").alias("lag_hours"), period_of(F.col("time")).alias("period")
     )
@@ -92,7 +96,7 @@ def reader_outage_gaps(log: DataFrame, periods, min_hours: float = 6.0) -> DataF
     lo, hi = ntz_literal(periods[0]), ntz_literal(next_period(periods[-1]))
     times = log.select("device_name", "time").where((F.col("time") >= lo) & (F.col("time") < hi)).distinct()
     x = with_previous(times, ["device_name"], "time", [], ["time"])
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_time"), F.col("time"))
+    gap = ((wall_seconds(F.col("time")) - wall_seconds(F.col("prev_time"))) * 1_000_000).cast("long")
     return x.where(gap > int(min_hours * 3600 * 1_000_000)).select(
         "device_name",
         F.col("prev_time").alias("gap_start"),
@@ -108,7 +112,7 @@ def passback_alerts(log: DataFrame, max_seconds: int = 60) -> DataFrame:
         F.col("time").isNotNull() & F.col("card_no").isNotNull() & (F.col("card_no") != "")
     )
     x = with_previous(ev, ["card_no"], "time", ["id"], ["id", "time", *PAIR])
-    seconds = F.timestamp_diff("SECOND", F.col("prev_time"), F.col("time"))
+    seconds = (wall_seconds(F.col("time")) - wall_seconds(F.col("prev_time"))).cast("long")
     moved = ~(F.col("device_name").eqNullSafe(F.col("prev_device_name")) & F.col("event_point_name").eqNullSafe(
         F.col("prev_event_point_name")
     ))

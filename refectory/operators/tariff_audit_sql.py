@@ -32,3 +32,23 @@ FROM cal AS c, pairs AS p
 WHERE NOT EXISTS (SELECT 1 FROM tariffs AS t
                   WHERE t.period = c.period AND t.day = c.day
                     AND t.device_name = p.device_name AND t.event_point_name = p.event_point_name)"""
+
+TARIFF_CHANGES_SQL = f"""WITH {SHEET_CTES},
+lines AS (
+  SELECT DISTINCT period, line_no, day, dow, meal, start_min, finish_min, price, veg_price, special_price
+  FROM tariffs
+),
+pairs AS (
+  SELECT l.*, p.start_min AS prev_start_min, p.finish_min AS prev_finish_min, p.price AS prev_price,
+    p.veg_price AS prev_veg_price, p.special_price AS prev_special_price,
+    bool_and((p.price, p.veg_price, p.special_price) IS DISTINCT FROM (l.price, l.veg_price, l.special_price))
+      OVER (PARTITION BY l.period, l.line_no) AS price_changed,
+    bool_and((p.start_min, p.finish_min) IS DISTINCT FROM (l.start_min, l.finish_min))
+      OVER (PARTITION BY l.period, l.line_no) AS window_changed,
+    row_number() OVER (PARTITION BY l.period, l.line_no ORDER BY p.day DESC, p.line_no DESC) AS rn
+  FROM lines AS l JOIN lines AS p
+    ON CAST(p.period + INTERVAL 1 MONTH AS DATE) = l.period AND p.dow = l.dow AND p.meal = l.meal
+)
+SELECT period, line_no, day, dow, meal, start_min, finish_min, price, veg_price, special_price,
+  price_changed, window_changed, prev_start_min, prev_finish_min, prev_price, prev_veg_price, prev_special_price
+FROM pairs WHERE rn = 1 AND (price_changed OR window_changed)"""

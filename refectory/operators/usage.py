@@ -29,14 +29,13 @@ def first_last_swipe(resolved: DataFrame) -> DataFrame:
 def group_dining(resolved: DataFrame, members: DataFrame) -> DataFrame:
     """Members of each access group who swiped at dining readers, per period.
 
-    A swipe counts once for every group it reaches.  Group sizes are skewed (one
-    group can hold a third of all memberships); the join is on user_id, and the
-    per-group counts use partial aggregation.
+    A swipe counts once for every group it reaches.  Swipes are counted for each user
+    first, so the join multiplies one row per user and month, not every swipe.
     """
     membership = members.where(F.col("user_id").isNotNull()).select("group_id", "user_id").distinct()
-    rows = resolved.where(F.col("user_id").isNotNull()).select("period", "user_id").join(membership, "user_id")
-    return rows.groupBy("group_id", "period").agg(
-        F.count_distinct("user_id").alias("diners"), F.count(F.lit(1)).alias("swipes")
+    by_user = resolved.where(F.col("user_id").isNotNull()).groupBy("period", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_user.join(membership, "user_id").groupBy("group_id", "period").agg(
+        F.count(F.lit(1)).alias("diners"), F.sum("n").alias("swipes")
     )
 
 

@@ -55,7 +55,7 @@ class BillingRun:
                 self._stored[name] = df
             elif partitioned:
                 save_stage(df, self.path(name), self.periods)
-                stored = load_stage(self.spark, self.path(name), self.periods, require=False, schema=df.schema)
+                stored = load_stage(self.spark, self.path(name), self.periods)
                 self._stored[name] = stored.select(*df.columns)
             else:
                 df.write.mode("overwrite").parquet(self.path(name))

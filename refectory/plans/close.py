@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from refectory.functions.periods import normalize_periods
 from refectory.operators import rating, reports
-from refectory.operators.swipes import SWIPE_SCHEMA
-from refectory.operators.tariffs import TARIFF_SCHEMA
 from refectory.plans.billing import BillingRun
 from refectory.rules import DEFAULT_RULES, BillingRules
 from refectory.sources.files import list_names, read_text, write_text
@@ -117,7 +115,8 @@ def read_report(spark: SparkSession, out_dir: str, name: str, periods=None) -> D
     for run_id, ps in sorted(by_run.items()):
         path = os.path.join(out_dir, "runs", run_id, "reports", name)
         if any(n.startswith("period=") for n in list_names(spark, path)):
-            parts.append(load_stage(spark, path, ps, require=False))
+            rows = spark.read.parquet(path).withColumn("period", F.col("period").cast("date"))
+            parts.append(rows.where(F.col("period").isin(ps)))
     if not parts:
         return None
     out = parts[0]
@@ -170,8 +169,8 @@ def bill_from_stages(spark: SparkSession, stage_dir: str, inputs: Inputs, period
     either stage's manifest raises instead of billing an empty month.
     """
     periods = normalize_periods(periods)
-    tariffs = load_stage(spark, os.path.join(stage_dir, "tariffs"), periods, schema=TARIFF_SCHEMA)
-    swipes = load_stage(spark, os.path.join(stage_dir, "swipes"), periods, schema=SWIPE_SCHEMA)
+    tariffs = load_stage(spark, os.path.join(stage_dir, "tariffs"), periods)
+    swipes = load_stage(spark, os.path.join(stage_dir, "swipes"), periods)
     rated = rating.rate_swipes(swipes, inputs.people, tariffs, inputs.exempt_people, rules)
     charges = rating.billable_charges(rated, rules)
     return reports.billing_statement(charges, inputs.readers, rules)

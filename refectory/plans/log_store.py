@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.functions.periods import period_of
+from refectory.sources.stages import load_stage, save_stage
 from refectory.sources.tables import ACCESS_LOG_COLUMNS
 
 
@@ -14,28 +15,23 @@ def with_log_period(log: DataFrame) -> DataFrame:
     return log.select(*ACCESS_LOG_COLUMNS, period_of(F.col("time")).alias("period"))
 
 
-def stage_log(log: DataFrame, path: str) -> None:
+def stage_log(log: DataFrame, path: str, periods=None) -> None:
     """Store the raw log partitioned by month, repeats included and values unchanged.
 
-    Dynamic partition overwrite: rewriting with the rows of some months replaces
-    those months only.
+    Only ``periods`` are replaced, also by no rows; by default the months that ``log`` has,
+    with the rows that have no time.
     """
-    (
-        with_log_period(log)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
+    staged = with_log_period(log)
+    if periods is not None:
+        save_stage(staged.where(F.col("period").isin(list(periods))), path, periods)
+    else:
+        months = [r["period"] for r in staged.select("period").distinct().collect()]
+        save_stage(staged, path, sorted(m for m in months if m), no_period=True)
 
 
 def read_staged_log(spark: SparkSession, path: str, periods=None) -> DataFrame:
     """Read the staged log back; with ``periods`` only those partitions are scanned."""
-    df = spark.read.option("basePath", path).parquet(path)
-    df = df.withColumn("period", F.col("period").cast("date"))
-    if periods is not None:
-        df = df.where(F.col("period").isin(list(periods)))
-    return df.select(*ACCESS_LOG_COLUMNS, "period")
+    return load_stage(spark, path, periods).select(*ACCESS_LOG_COLUMNS, "period")
 
 
 def merge_log(log: DataFrame, delivered: DataFrame) -> DataFrame:

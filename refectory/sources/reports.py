@@ -11,14 +11,18 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", headers: dict | Non
     ``headers`` optionally renames columns for the readers of the report.  CSV output
     has a header line, NULL as one space and no trimming of text.  Sorting on the
     partition column first keeps each period's rows in order in its own output.
+
+    A report folder is written once: ``path`` must be new, so no row of an earlier report
+    can remain in it.
     """
     out = df
     if headers:
         out = out.withColumnsRenamed(headers)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period")
+    writer = out.write.partitionBy("period")
     if fmt == "csv":
         (
             writer.option("header", True)
+            .option("escape", '"')
             .option("nullValue", " ")
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)

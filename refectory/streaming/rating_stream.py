@@ -79,12 +79,12 @@ def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
 
 
 def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
-                  rules: BillingRules = DEFAULT_RULES, horizon: str | None = "90 days") -> None:
+                  rules: BillingRules = DEFAULT_RULES, horizon: str | None = None) -> None:
     """Run the continuous rating over everything that has landed.
 
     ``static`` holds the fixed ``people``, ``readers``, ``exempt_people`` and loaded
-    ``tariffs``.  Progress and the seen-id state (bounded by ``horizon`` of arrival
-    time, see ``log_streams.first_copies``) live in the checkpoint folder.
+    ``tariffs``.  Progress and the seen-id state (every id, or ``horizon`` of
+    arrival time, see ``log_streams.first_copies``) live in the checkpoint folder.
     """
     periods = normalize_periods(periods)
 

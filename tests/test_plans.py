@@ -102,6 +102,23 @@ def test_stage_manifest_keeps_empty_periods(spark, out_dir):
         load_stage(spark, out_dir, [dt.date(2024, 3, 1)])
 
 
+def test_replaced_month_without_rows_is_empty(spark, out_dir):
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    df = spark.createDataFrame([(m, 1) for m in months], "period date, x int")
+    save_stage(df, out_dir, months)
+    save_stage(df.where("false"), out_dir, months[:1])
+    assert [r["period"] for r in load_stage(spark, out_dir).collect()] == months[1:]
+
+
+def test_report_follows_the_log_within_a_session(spark, tmp_path):
+    from refectory import jobs
+
+    folder = str(tmp_path / "in.parquet")
+    for n in (3, 5):
+        spark.range(n).selectExpr("DATE'2024-01-01' AS period", "id").write.mode("overwrite").parquet(folder)
+        assert jobs.written_report(spark, "counts", spark.read.parquet(folder)).count() == n
+
+
 def test_stage_log_round_trip_and_period_overwrite(spark, sf0001, out_dir):
     log = Inputs(spark, sf0001).access_log
     log_store.stage_log(log, out_dir)

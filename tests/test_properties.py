@@ -147,3 +147,23 @@ def test_subtotals_equal_details(spark, sf0001):
     assert det == tot
     stmt = sum(r["amount"] for r in reports.statement_lines(run.charges(), run.inputs.readers).collect())
     assert stmt == sum(det.values())
+
+
+def test_a_long_chain_is_one_component(spark):
+    ids = [(i * 7919) % 100_003 for i in range(150)]
+    got = people_ops.connected_components(spark, spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long"))
+    assert {r["component"] for r in got.collect()} == {min(ids)} and got.count() == 150
+
+
+def test_wall_time_differences_ignore_the_session_zone(spark):
+    from refectory.functions.periods import wall_seconds
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            # 02:30 does not exist in New York on this day.
+            t = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00' AS a, TIMESTAMP_NTZ'2024-03-10 03:30:20' AS b")
+            assert t.select((wall_seconds(t.b) - wall_seconds(t.a)).cast("long")).first()[0] == 3620
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -63,6 +63,7 @@ CASES = {
     "unknown_card_owner_guess": people_sql.UNKNOWN_CARD_OWNER_GUESS_SQL,
     "credential_clusters": people_sql.CREDENTIAL_CLUSTERS_SQL,
     "meal_price_history": tariff_audit_sql.MEAL_PRICE_HISTORY_SQL,
+    "tariff_changes": tariff_audit_sql.TARIFF_CHANGES_SQL,
     "overlapping_tariffs": tariff_audit_sql.OVERLAPPING_TARIFFS_SQL,
     "tariff_coverage_gaps": tariff_audit_sql.TARIFF_COVERAGE_GAPS_SQL,
     "stage_log_by_period": log_store_sql.STAGE_LOG_BY_PERIOD_SQL,
