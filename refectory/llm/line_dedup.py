@@ -75,19 +75,21 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     which every line is removed becomes empty.  Rows that repeat both doc_id and text count
     as one document.
     """
-    repeats = repeated_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "removed")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    repeats = repeated_chunks(docs).select(
+        F.col("doc_id").alias("_chunk_id"), F.col("version").alias("_chunk_version"), F.col("removed").alias("_chunks")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_chunk_id")) & (F.xxhash64("text") == F.col("_chunk_version"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("removed", lambda r: (i >= r["start"]) & (i < r["stop"])))
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    kept = F.filter(lines, lambda _, i: ~F.exists("_chunks", lambda r: (i >= r["start"]) & (i < r["stop"])))
+    n_removed = F.aggregate("_chunks", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
     found = docs.drop("n_lines", "n_removed").join(repeats, same, "left")
     return found.withColumns(
         {
             "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(n_removed, F.lit(0).cast("long")),
-            "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+            "text": F.when(F.col("_chunks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
         }
-    ).drop("_id", "_version", "removed")
+    ).drop("_chunk_id", "_chunk_version", "_chunks")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

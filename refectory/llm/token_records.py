@@ -157,7 +157,8 @@ def read_records(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     # One row for each file, so this running sum is over a short table.
     earlier = Window.orderBy("first_key", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
-    return files.repartition("file").mapInArrow(read, SEQUENCES)
+    # A fixed number of partitions, which adaptive execution leaves as they are.
+    return files.repartitionByRange(max(1, manifest.count()), "first_key").mapInArrow(read, SEQUENCES)
 
 
 def token_record_digests(spark: SparkSession, folder: str) -> DataFrame:
