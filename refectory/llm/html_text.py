@@ -97,6 +97,26 @@ def parse(page: str) -> Node:
     return root
 
 
+def inline_texts(block: Node) -> list[Node]:
+    """The texts of a paragraph-like element; none if it holds other such elements.  They
+    belong to the template together or not at all."""
+    if block.tag not in _ENDS_PARAGRAPH:
+        return []
+    found, queue = [], list(reversed(block.children))
+    while queue:
+        node = queue.pop()
+        if node.tag in _ENDS_PARAGRAPH:
+            return []
+        if node.tag == "#text":
+            found.append(node)
+        queue.extend(reversed(node.children))
+    return found
+
+
+def _joined(texts: list[Node]) -> list[str]:
+    return "".join(x.text for x in texts).split()
+
+
 def same_texts(a: Node, b: Node) -> tuple[int, set[tuple[str, str]]]:
     """Simple tree matching: (number of matching nodes, (path, text) of the texts that
     match and are equal)."""
@@ -105,6 +125,10 @@ def same_texts(a: Node, b: Node) -> tuple[int, set[tuple[str, str]]]:
     if a.label == "#text":
         equal = a.text == b.text
         return 1 + equal, {(a.path, " ".join(a.text.split()))} if equal else set()
+    own, other = inline_texts(a), inline_texts(b)
+    if own and other:
+        equal = _joined(own) == _joined(other)
+        return 1 + equal, {(x.path, " ".join(x.text.split())) for x in own} if equal else set()
     row = [(0, None)] * (len(b.children) + 1)  # matches so far and a linked list of what matched
     for x in a.children:
         above, row = row, [(0, None)]
