@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refectory.functions.joins import bounded_broadcast
 from refectory.llm.decontamination import contaminated
 from refectory.llm.line_dedup import remove_repeated_chunks
 from refectory.llm.packing import pack_documents
@@ -19,8 +20,16 @@ from refectory.llm.stored import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that no quality rule rejects."""
-    return judge_documents(docs).where("kept").select(docs.columns)
+    """The documents that no quality rule rejects.
+
+    The verdicts are stored first: a filter on them would otherwise be pushed down through
+    all the counts, which makes the plan too large to optimize.
+    """
+    judged = judge_documents(docs.select("doc_id", "text")).select("doc_id", F.xxhash64("text").alias("version"), "kept")
+    rejected = stored(spark, judged, "verdicts").where("NOT kept").distinct()
+    rejected = bounded_broadcast(rejected.select(F.col("doc_id").alias("_id"), "version"))
+    same = docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["version"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -127,6 +127,9 @@ def judge_documents(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     """``docs`` (with a ``text``) with its counts, ``base_failed`` (under 10 words, or over
     20% of the words in repeated windows) and ``kept``.
 
+    Store the result before filtering on it: Spark would push the filter down through all
+    the counts and plan for a very long time.
+
     NULL and blank texts have no words and fail.  Columns of ``docs`` with the names of
     the counts are replaced.
     """
