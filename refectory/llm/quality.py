@@ -97,10 +97,10 @@ def with_counts(docs: DataFrame) -> DataFrame:
     return step.withColumn("n_repeat_words", covered).drop("_starts")
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejections per second on up to ``sample_rows`` rows of ``docs`` (which
-    has the counts); rules that reject nothing there come last, the cheapest first."""
-    sample = docs.limit(sample_rows).persist()
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` by rejections per second on ``sample``, a few documents with their counts;
+    rules that reject nothing there come last, the cheapest first."""
+    sample = sample.persist()
     sample.count()
     try:
         def rate(rule: Rule) -> tuple[float, float]:
@@ -135,7 +135,7 @@ def judge_documents(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     """
     counted = with_counts(docs)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    ordered = order_rules(counted, rules or default_rules())
+    ordered = order_rules(with_counts(docs.limit(SAMPLE_ROWS)), rules or default_rules())
     return counted.withColumn("base_failed", base).withColumn(
         "kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(passes(ordered))
     )
