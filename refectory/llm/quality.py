@@ -39,13 +39,14 @@ def default_rules() -> list[Rule]:
     earlier line.
     """
     text, n = F.col("text"), F.col("n_words")
-    with_letter = F.filter(words(text), lambda w: w.rlike(r"\p{L}"))
+    # From a word's first letter to its end: one match for each word with a letter.
+    with_letter = F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*"))
     stutter = F.filter(F.col("word_hashes"), lambda h, i: h == F.get(F.col("word_hashes"), i - 1))
     return [
         Rule("symbols", F.col("n_symbols") * 10 > n),
         Rule("word_length", ~F.col("word_chars").between(n * 2.5, n * 12)),
         Rule("stutter", F.size(stutter) * 10 > n * 3),
-        Rule("letters", F.size(with_letter) * 2 < n),
+        Rule("letters", with_letter * 2 < n),
         Rule("shouting", count_of(text, r"\P{Lu}") * 2 > count_of(text, r"\P{L}")),
         Rule("lines", F.col("n_dup_lines") * 2 > F.col("n_lines")),
     ]
@@ -77,14 +78,17 @@ def with_counts(docs: DataFrame) -> DataFrame:
             "_bits": F.length(F.bin(F.size("_words").cast("long"))),
         }
     ).drop("_words", "_lines")
-    low = F.expr("shiftleft(1L, _bits) - 1")
     at = lambda i: F.get(F.col("word_hashes"), i)
-    keys = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("n_words") - WINDOW),
-        lambda i: F.xxhash64(*(at((i + k).cast("int")) for k in range(WINDOW))).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i),
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size("word_hashes") - WINDOW), lambda i: F.xxhash64(*(at(i + k) for k in range(WINDOW)))
     )
-    step = step.withColumn("_keys", F.when(F.col("n_words") > WINDOW, F.sort_array(keys)))
-    same = lambda a, b: F.coalesce(a.bitwiseXOR(b) <= low, F.lit(False)) & (a.bitwiseXOR(b) >= 0)
+    step = step.withColumn("_windows", F.when(F.col("n_words") > WINDOW, windows))
+    # Most texts repeat no window; a set of hashes shows that without sorting.
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    low = F.expr("shiftleft(1L, _bits) - 1")
+    keys = F.transform("_windows", lambda h, i: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
+    step = step.withColumn("_keys", F.when(repeats, F.sort_array(keys))).drop("_windows")
+    same = lambda a, b: F.call_function("shiftright", a, F.col("_bits")) == F.call_function("shiftright", b, F.col("_bits"))
     repeated = F.filter(
         "_keys", lambda k, i: same(k, F.get(F.col("_keys"), i + 1)) | ((i > 0) & same(k, F.get(F.col("_keys"), i - 1)))
     )
