@@ -122,6 +122,20 @@ def account_cost_centres(spark: SparkSession, base: str) -> DataFrame:
     return reports.account_cost_centres(inputs.people, inputs.account_lookup)
 
 
+def cost_centre_totals(spark: SparkSession, base: str) -> DataFrame:
+    """What each cost centre owes per month and income category, for the ledger."""
+    run = billing_run(spark, base, "cost_centre_totals", store=["charges"])
+    return written_report(spark, "cost_centre_totals", reports.cost_centre_totals(run.charges(), run.inputs.account_lookup))
+
+
+def billing_identity_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What each account would owe if every card holder were charged for a meal, not every name."""
+    run = billing_run(spark, base, "billing_identity_impact", store=["tariffs", "swipes"])
+    inputs = run.inputs
+    rated = rating.rate_swipes(run.swipes(), inputs.people, run.tariffs(), inputs.exempt_people, run.rules, by_holder=True)
+    return reports.billing_identity_impact(run.charges(), rating.billable_charges(rated, run.rules, by_holder=True))
+
+
 def resolve_people(spark: SparkSession, base: str) -> DataFrame:
     """Every (swipe, card holder) match, and swipes that match nobody."""
     run = billing_run(spark, base, "resolve_people")
@@ -363,10 +377,9 @@ def parsed_delivery(spark: SparkSession, base: str, work: str):
     """Parse the log re-export lines, store parsed rows and quarantine, and check that
     together they hold every input line."""
     lines = Inputs(spark, base).log_export
-    parsed, quarantine = log_lines.parse_export_lines(lines)
-    parsed.write.mode("overwrite").parquet(f"{work}/parsed")
-    quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
-    parsed = spark.read.parquet(f"{work}/parsed")
+    log_lines.split_export_lines(lines).select(*log_lines.CHECKED_COLUMNS).write.parquet(f"{work}/checked")
+    parsed, quarantine = log_lines.parsed_and_rejected(spark.read.parquet(f"{work}/checked"))
+    quarantine.write.parquet(f"{work}/quarantine")
     quarantine = spark.read.parquet(f"{work}/quarantine")
     n_in, n_ok, n_bad = lines.count(), parsed.count(), quarantine.count()
     if n_ok + n_bad != n_in:
@@ -389,6 +402,17 @@ def merge_log_delivery(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/merged")
 
 
+def late_billing_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """What a late log delivery adds to or takes from the bills of each month."""
+    work = new_work_dir(spark, "late_billing_corrections")
+    parsed, _ = parsed_delivery(spark, base, work)
+    issued = billing_run(spark, base, "issued", store=["tariffs", "charges"])
+    log_store.store_merged_log(log_store.merge_log(issued.inputs.access_log, parsed), f"{work}/merged")
+    inputs = issued.inputs.with_table("access_log", spark.read.parquet(f"{work}/merged"))
+    corrected = BillingRun(spark, inputs, issued.periods, f"{work}/corrected", store=["tariffs", "charges"])
+    return written_report(spark, "late_billing_corrections", reports.billing_corrections(issued.charges(), corrected.charges()))
+
+
 def rebill_late_periods(spark: SparkSession, base: str) -> DataFrame:
     """Months whose swipes the merged delivery changes, each closed again."""
     work = new_work_dir(spark, "rebill_late_periods")

@@ -7,6 +7,8 @@ join of swipes and card holders, ``UNION ALL`` subtotals and a ranked window for
 once-per-meal rule.  Tests compare the jobs with it.
 """
 
+import re
+
 from refectory.functions.text import WHITE_SPACE_CLASS
 
 TRIM_RE = rf"\A{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\z"
@@ -248,3 +250,29 @@ FROM charges AS c JOIN labels AS l
   ON l.device_name = c.device_name AND l.event_point_name = c.event_point_name
 WHERE l.label IS NULL
 GROUP BY c.period, c.device_name, c.event_point_name"""
+
+COST_CENTRE_TOTALS_SQL = f"""WITH {CHAIN},
+first_rows AS (
+  SELECT lower(lookup_key) AS key, arg_min(ROW(lookup_value), row_no) AS found
+  FROM account_lookup WHERE lookup_key IS NOT NULL GROUP BY ALL
+)
+SELECT c.period, f.found[1] AS cost_centre, c.income, count(*) AS charges, sum(c.amount) AS amount
+FROM charges AS c LEFT JOIN first_rows AS f ON f.key = lower(c.account) GROUP BY ALL"""
+
+# The rated and charged rows again, with card holders instead of names as identities.
+_BY_HOLDER = (
+    re.sub(r"\b(matches|rated_all|rated|once_ranked|charges)\b", r"holder_\1", RATED_CTES)
+    .replace("SELECT DISTINCT m.period", "SELECT DISTINCT m.user_id, m.period")
+    .replace("PARTITION BY period, day, meal, first_name || ' ' || last_name", "PARTITION BY period, day, meal, user_id")
+)
+
+BILLING_IDENTITY_IMPACT_SQL = f"""WITH {CHAIN},
+{_BY_HOLDER},
+by_name AS (SELECT period, account, count(*) AS n, sum(amount) AS due FROM charges GROUP BY ALL),
+by_holder AS (SELECT period, account, count(*) AS n, sum(amount) AS due FROM holder_charges GROUP BY ALL)
+SELECT coalesce(a.period, h.period) AS period, coalesce(a.account, h.account) AS account,
+  coalesce(a.n, 0) AS charges, coalesce(a.due, 0) AS amount,
+  coalesce(h.n, 0) AS holder_charges, coalesce(h.due, 0) AS holder_amount,
+  coalesce(h.due, 0) - coalesce(a.due, 0) AS extra_amount
+FROM by_name AS a FULL JOIN by_holder AS h
+  ON a.period = h.period AND a.account IS NOT DISTINCT FROM h.account"""

@@ -91,16 +91,18 @@ def match_tariffs(df: DataFrame, tariffs: DataFrame, how: str = "left",
 
 
 def rated_rows(swipes: DataFrame, people: DataFrame, tariffs: DataFrame,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by_holder: bool = False) -> DataFrame:
     """Swipes of named card holders with their tariffs, before exemptions.
 
     Rows equal in all rated columns collapse to one (a mirrored reader listed twice,
-    or namesakes with equal attributes).
+    or namesakes with equal attributes).  With ``by_holder`` the rows also carry
+    ``user_id``, so those of different card holders stay apart.
     """
+    columns = RATED_COLUMNS + ["user_id"] * by_holder
     named = resolve_people(swipes, people, "inner", max_broadcast_rows).where(
         ~is_blank_name(F.col("first_name"), F.col("last_name"))
     )
-    rated = match_tariffs(named, tariffs, max_broadcast_rows=max_broadcast_rows).select(*RATED_COLUMNS)
+    rated = match_tariffs(named, tariffs, max_broadcast_rows=max_broadcast_rows).select(*columns)
     return distinct_rows(rated, ["period", "id"])
 
 
@@ -135,9 +137,9 @@ def apply_exemptions(rated: DataFrame, exempt_people: DataFrame, rules: BillingR
 
 def rate_swipes(swipes: DataFrame, people: DataFrame, tariffs: DataFrame, exempt_people: DataFrame,
                 rules: BillingRules = DEFAULT_RULES,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by_holder: bool = False) -> DataFrame:
     """Rated, non-exempt rows: swipe, person and tariff attributes."""
-    return apply_exemptions(rated_rows(swipes, people, tariffs, max_broadcast_rows), exempt_people, rules)
+    return apply_exemptions(rated_rows(swipes, people, tariffs, max_broadcast_rows, by_holder), exempt_people, rules)
 
 
 def amount_due(rules: BillingRules = DEFAULT_RULES, special: bool = True) -> Column:
@@ -168,10 +170,13 @@ def once_per_meal_rank(rated: DataFrame) -> DataFrame:
     return once.withColumn("meal_rank", F.row_number().over(w))
 
 
-def billable_charges(rated: DataFrame, rules: BillingRules = DEFAULT_RULES) -> DataFrame:
+def billable_charges(rated: DataFrame, rules: BillingRules = DEFAULT_RULES, by_holder: bool = False) -> DataFrame:
     """Every repeatable priced row, plus the kept row of each once-per-meal group,
     with the amount due.
 
+    A meal is charged once per full name, or with ``by_holder`` once per card holder; the
+    rated rows must then carry ``user_id``.
+
     Both branches come from one window, so the rated rows are read once: a
     repeatable row is its own group (its whole row is part of the group key, and
     rated rows are distinct), a non-repeatable row shares the group of its period,
@@ -181,8 +186,7 @@ def billable_charges(rated: DataFrame, rules: BillingRules = DEFAULT_RULES) -> D
     """
     priced = rated.where(F.col("meal").isNotNull())
     own_group = F.when(F.col("repeatable"), F.struct(*[F.col(c) for c in RATED_COLUMNS]))
-    w = Window.partitionBy(
-        "period", "day", "meal", identity(F.col("first_name"), F.col("last_name")), own_group
-    ).orderBy(*_meal_order())
+    diner = F.col("user_id") if by_holder else identity(F.col("first_name"), F.col("last_name"))
+    w = Window.partitionBy("period", "day", "meal", diner, own_group).orderBy(*_meal_order())
     kept = priced.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     return kept.withColumn("amount", amount_due(rules).cast("int")).select(*CHARGE_COLUMNS)

@@ -192,6 +192,48 @@ def account_cost_centres(people: DataFrame, lookup: DataFrame) -> DataFrame:
     return accounts.join(first, F.lower(F.col("account")) == F.col("key"), "left").select("account", "cost_centre")
 
 
+def cost_centre_totals(charges: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Charges and amount per period, cost centre and income category.  Charges whose
+    account has no cost centre are kept under NULL."""
+    by_account = charges.groupBy("period", "account", "income").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("due"))
+    centres = bounded_broadcast(account_cost_centres(charges, lookup))
+    return by_account.join(centres, "account", "left").groupBy("period", "cost_centre", "income").agg(
+        F.sum("n").alias("charges"), F.sum("due").alias("amount")
+    )
+
+
+def billing_identity_impact(charges: DataFrame, by_holder: DataFrame) -> DataFrame:
+    """What each account owes when a meal is charged once per full name (``charges``) and
+    once per card holder (``by_holder``), and the difference."""
+    name, holder = (df.select("period", "account", "amount", F.lit(h).alias("h")) for df, h in ((charges, False), (by_holder, True)))
+    total = lambda of: F.coalesce(F.sum(F.when(of, F.col("amount"))), F.lit(0).cast("long"))
+    return (
+        name.unionByName(holder)
+        .groupBy("period", "account")
+        .agg(
+            F.count_if(~F.col("h")).alias("charges"),
+            total(~F.col("h")).alias("amount"),
+            F.count_if("h").alias("holder_charges"),
+            total(F.col("h")).alias("holder_amount"),
+        )
+        .withColumn("extra_amount", F.col("holder_amount") - F.col("amount"))
+    )
+
+
+BILL_LINE = ["period", "day", "first_name", "last_name", "account", "income", "meal", "amount"]
+
+
+def billing_corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bill lines that occur more or less often in the ``new`` charges than in the ``old``.
+
+    ``charges`` is the change in number and ``correction`` the change in amount; a charge
+    that only moved to another swipe, reader or minute cancels out.
+    """
+    signed = old.select(*BILL_LINE, F.lit(-1).alias("n")).unionByName(new.select(*BILL_LINE, F.lit(1).alias("n")))
+    changed = signed.groupBy(*BILL_LINE).agg(F.sum("n").alias("charges")).where("charges != 0")
+    return changed.withColumn("correction", F.col("charges") * F.col("amount"))
+
+
 def reader_label_gaps(charges: DataFrame, readers: DataFrame) -> DataFrame:
     """Charges at dining readers that have no display label, per period and reader:
     the statement lines whose reader column stays blank, and their amount."""

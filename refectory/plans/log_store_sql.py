@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for log staging, export parsing, merging and rebilling."""
 
-from refectory.operators.billing_sql import PERIODS_CTE, SWIPES_CTE
+import re
+
+from refectory.operators.billing_sql import CHAIN, PERIODS_CTE, RATED_CTES, SWIPES_CTE
 
 # The same line grammar as the Spark parser, without possessive quantifiers.
 FIELD_RE = r'"(?:[^"]|"")*"|[^",]*'
@@ -69,3 +71,20 @@ added AS (SELECT period, count(*) AS n FROM (SELECT * FROM new_swipes EXCEPT SEL
 removed AS (SELECT period, count(*) AS n FROM (SELECT * FROM swipes EXCEPT SELECT * FROM new_swipes) GROUP BY period)
 SELECT coalesce(a.period, r.period) AS period, coalesce(a.n, 0) AS added, coalesce(r.n, 0) AS removed
 FROM added AS a FULL JOIN removed AS r ON a.period = r.period"""
+
+# The rated and charged rows again, from the swipes of the merged log.
+_NEW_RATED = re.sub(r"\b(swipes|matches|rated_all|rated|once_ranked|charges)\b", r"new_\1", RATED_CTES)
+
+LATE_BILLING_CORRECTIONS_SQL = f"""WITH {PARSED_CTE},
+{MERGED_CTE},
+{CHAIN},
+{_NEW_SWIPES},
+{_NEW_RATED},
+signed AS (
+  SELECT period, day, first_name, last_name, account, income, meal, amount, -1 AS n FROM charges
+  UNION ALL
+  SELECT period, day, first_name, last_name, account, income, meal, amount, 1 AS n FROM new_charges
+)
+SELECT period, day, first_name, last_name, account, income, meal, amount,
+  sum(n) AS charges, sum(n) * amount AS correction
+FROM signed GROUP BY period, day, first_name, last_name, account, income, meal, amount HAVING sum(n) <> 0"""

@@ -28,6 +28,7 @@ TIME_PATTERN = r'\A"([0-9]{2})-([0-9]{2})-([0-9]{4}) ([01][0-9]|2[0-3]):([0-5][0
 
 REASONS = ["empty_line", "field_layout", "bad_id", "bad_time", "bad_device_id"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
+CHECKED_COLUMNS = QUARANTINE_COLUMNS + ACCESS_LOG_COLUMNS
 
 
 def _text(raw: Column) -> Column:
@@ -80,7 +81,12 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
 
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantine) of raw export lines ``(file_name, line_no, line)``."""
-    x = split_export_lines(lines)
+    return parsed_and_rejected(split_export_lines(lines))
+
+
+def parsed_and_rejected(x: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of lines checked by ``split_export_lines``; store those first when both
+    parts are needed, so that every line is parsed once."""
     parsed = x.where(F.col("reason").isNull()).select("file_name", "line_no", *ACCESS_LOG_COLUMNS)
     quarantine = x.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return parsed, quarantine

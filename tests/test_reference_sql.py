@@ -29,6 +29,9 @@ CASES = {
     "reader_label_gaps": billing_sql.READER_LABEL_GAPS_SQL,
     "group_roster": billing_sql.GROUP_ROSTER_SQL,
     "account_cost_centres": billing_sql.ACCOUNT_COST_CENTRES_SQL,
+    "cost_centre_totals": billing_sql.COST_CENTRE_TOTALS_SQL,
+    "billing_identity_impact": billing_sql.BILLING_IDENTITY_IMPACT_SQL,
+    "late_billing_corrections": log_store_sql.LATE_BILLING_CORRECTIONS_SQL,
     "resolve_people": billing_sql.RESOLVE_PEOPLE_SQL,
     "match_tariffs": billing_sql.MATCH_TARIFFS_SQL,
     "daily_attendance": analytics_sql.DAILY_ATTENDANCE_SQL,
@@ -78,7 +81,7 @@ ODD_CASES = [
     "extract_swipes", "tariff_rejects", "load_tariff_sheets", "billable_charges", "billing_statement",
     "meal_totals", "account_totals", "reader_usage", "unknown_cards", "resolve_people", "log_quality",
     "duplicate_log_ids", "passback_alerts", "swipe_sessions", "people_quality", "merge_log_delivery",
-    "account_cost_centres", "group_roster",
+    "account_cost_centres", "group_roster", "cost_centre_totals", "billing_identity_impact",
 ]
 
 
