@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from refectory.llm.text_sql import count_of, trimmed, words
 
+# About this many documents are drawn to order the rules.
 SAMPLE_ROWS = 2_000
 WINDOW = 5
 
@@ -139,7 +140,9 @@ def judge_documents(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     """
     counted = with_counts(docs)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    ordered = order_rules(with_counts(docs.limit(SAMPLE_ROWS)), rules or default_rules())
+    # A drawn share needs no shuffle; a limit would send rows of every task to one.
+    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    ordered = order_rules(with_counts(docs.sample(share, seed=1)), rules or default_rules())
     return counted.withColumn("base_failed", base).withColumn(
         "kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(passes(ordered))
     )
