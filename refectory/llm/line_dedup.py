@@ -1,11 +1,15 @@
 """Removal of multi-line passages that repeat across a corpus.
 
-Each text is cut into chunks of lines where its own content says so: a rolling hash over
-two line hashes is taken at every line, and a chunk ends where that hash is smaller than
-those of the lines before and after.  Lines added or removed elsewhere therefore don't
-shift the borders of a repeated passage.  Chunks have at least two lines (three on
-average).  Chunks are grouped by their full text, so only equal bytes count as a repeat.
-The first occurrence, by doc_id and then by place, stays; the others are removed.
+A passage repeats if two or more of its lines follow each other somewhere earlier too, by
+doc_id and then by place.  So a line goes if it and a neighbour occurred together before,
+whatever surrounds them; the first occurrence stays.  Blank lines count as part of the line
+before them.
+
+Each text is cut into chunks at lines chosen by their own hash, so lines added or removed
+elsewhere don't shift the borders.  Neighbouring chunks share the line at their border, and
+every pair of adjacent lines is in exactly one chunk.  Equal chunks are found first; then
+the pairs of each chunk's first occurrence are compared, which finds the rest of a passage
+that begins or ends inside a chunk.  Texts are compared by their SHA-256.
 """
 
 from __future__ import annotations
@@ -13,83 +17,112 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refectory.llm.stored import stored
 from refectory.llm.text_sql import trimmed
 
+# One line in so many is a border.
+CHUNK_LINES = 4
 
-def _digest(text: Column) -> list[Column]:
-    """Two independent 64-bit hashes, which address a chunk when its text stays behind."""
-    return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, version (a hash of the text), start, stop (line numbers from 0) and chunk (its
-    text) for each chunk with at least two lines, one of them with a word."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split(text, "\n").alias("lines")).where(
-        F.size("lines") > 1
-    )
-    rows = rows.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    rows = rows.withColumn("rolling", F.transform("hashes", lambda h, i: F.xxhash64(h, F.get(F.col("hashes"), i - 1))))
-    at = lambda i: F.get(F.col("rolling"), i)
-    last = F.size("lines") - 1
-    # A border after the next-to-last line would leave a chunk of one line.
-    ends = F.filter(
-        F.sequence(F.lit(1), last), lambda i: (i == last) | ((i < last - 1) & (at(i) < at(i - 1)) & (at(i) < at(i + 1)))
-    )
-    rows = rows.withColumn("ends", ends).drop("hashes", "rolling")
-    borders = F.transform(
-        "ends", lambda e, j: F.struct(F.coalesce(F.get(F.col("ends"), j - 1) + 1, F.lit(0)).alias("start"), (e + 1).alias("stop"))
-    )
-    chunks = rows.select("doc_id", "version", "lines", F.explode(borders).alias("at")).select(
+    """doc_id, version (a hash of the text), start, stop (line numbers from 0), digest and
+    pairs (digest, start and stop of each two adjacent lines) for each chunk.
+
+    Lines without a word belong to the line before them, at the start of a text to the first
+    one with a word.  They are compared only between two lines, not after the last.
+    """
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines"))
+    numbered = F.transform("lines", lambda line, i: F.when(trimmed(line) != "", i))
+    rows = rows.withColumn("at", F.array_compact(numbered))
+    at = lambda k: F.get(F.col("at"), k)
+
+    def pair(i: Column, k: Column) -> Column:
+        both = F.array_join(F.slice("lines", i + 1, at(k + 1) - i + 1), "\n")
+        return F.struct(
+            _digest(both).alias("digest"),
+            F.when(k == 0, F.lit(0)).otherwise(i).alias("start"),
+            F.coalesce(at(k + 2), F.size("lines")).alias("stop"),
+            ((k == 0) | (F.pmod(F.xxhash64(F.get(F.col("lines"), i)), F.lit(CHUNK_LINES)) == 0)).alias("border"),
+        )
+
+    but_last = F.slice("at", F.lit(1), F.greatest(F.size("at") - 1, F.lit(0)))
+    rows = rows.select("doc_id", "version", F.transform(but_last, pair).alias("pairs"))
+    rows = rows.withColumn("borders", F.array_compact(F.transform("pairs", lambda p, k: F.when(p["border"], k))))
+    until = lambda j: F.coalesce(F.get(F.col("borders"), j + 1), F.size("pairs"))
+    chunks = F.transform("borders", lambda k, j: F.slice("pairs", k + 1, until(j) - k))
+    rows = rows.select("doc_id", "version", F.explode(chunks).alias("pairs"))
+    return rows.select(
         "doc_id",
         "version",
-        "at.start",
-        "at.stop",
-        F.array_join(F.slice("lines", F.col("at.start") + 1, F.col("at.stop") - F.col("at.start")), "\n").alias("chunk"),
+        F.get(F.col("pairs.start"), F.lit(0)).alias("start"),
+        F.element_at(F.col("pairs.stop"), -1).alias("stop"),
+        _digest(F.array_join(F.transform("pairs.digest", lambda d: F.hex(d)), "")).alias("digest"),
+        F.transform("pairs", lambda p: p.dropFields("border")).alias("pairs"),
     )
-    return chunks.where(trimmed(F.col("chunk")) != "")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, version and ``removed`` (start and stop of each chunk to remove) of the texts
-    that repeat chunks seen earlier.
+def _later(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """doc_id, version, start and stop of the ``places`` that repeat one of ``firsts``
+    (digest, first and ``until``, where the first two lines of that occurrence end).  Lines
+    that a place shares with these two stay: of a line repeated many times, two are left."""
+    found = places.join(firsts, "digest").where(~F.struct("doc_id", "start", "version").eqNullSafe(F.col("first")))
+    within = F.struct("doc_id", "version").eqNullSafe(F.struct("first.doc_id", "first.version"))
+    start = F.when(within, F.greatest("start", "until")).otherwise(F.col("start"))
+    return found.select("doc_id", "version", start.alias("start"), "stop")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """doc_id, version and ``removed`` (start and stop of ranges of lines, which may overlap)
+    of the texts that repeat passages seen earlier.
 
-    Equal chunks are aggregated before the shuffle, and their occurrences are found again
-    by hash in a join that adaptive execution can split, so a passage that a third of all
+    Equal chunks and pairs are aggregated before the shuffle, and their occurrences are found
+    again in a join that adaptive execution can split, so a passage that a third of all
     documents share stays out of any single task.
     """
     chunks = line_chunks(docs)
-    first = F.min(F.struct("doc_id", "start", "version")).alias("first")
-    repeated = chunks.groupBy("chunk").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = repeated.select(*_digest(F.col("chunk")), "first")
-    places = chunks.select("doc_id", "version", "start", "stop", *_digest(F.col("chunk")))
-    later = places.join(repeated, ["h1", "h2"]).where(~F.struct("doc_id", "start", "version").eqNullSafe(F.col("first")))
+    first = F.min(F.struct("doc_id", "start", "version", "pairs")).alias("first")
+    distinct = stored(docs.sparkSession, chunks.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")), "line-chunks")
+    place = F.struct("first.doc_id", "first.start", "first.version").alias("first")
+    repeated = distinct.where("n > 1").select("digest", place, F.get(F.col("first.pairs.stop"), F.lit(0)).alias("until"))
+    pairs = distinct.select("first.doc_id", "first.version", F.inline("first.pairs"))
+    first = F.min(F.struct("doc_id", "start", "version", "stop")).alias("first")
+    common = pairs.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
+    common = common.select("digest", place, F.col("first.stop").alias("until"))
+    later = _later(chunks.drop("pairs"), repeated).unionByName(_later(pairs, common))
     return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (with doc_id and text) with repeated chunks removed from ``text``, plus
+    """``docs`` (with doc_id and text) with repeated passages removed from ``text``, plus
     ``n_lines`` and ``n_removed`` (lines before, and lines removed).
 
     Texts of one line, NULL texts and texts without repeats stay as they are; a text of
     which every line is removed becomes empty.  Rows that repeat both doc_id and text count
     as one document.
     """
-    repeats = repeated_chunks(docs).select(
-        F.col("doc_id").alias("_chunk_id"), F.col("version").alias("_chunk_version"), F.col("removed").alias("_chunks")
+    repeats = repeated_passages(docs).select(
+        F.col("doc_id").alias("_lines_id"), F.col("version").alias("_lines_version"), F.col("removed").alias("_ranges")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_chunk_id")) & (F.xxhash64("text") == F.col("_chunk_version"))
+    same = F.col("doc_id").eqNullSafe(F.col("_lines_id")) & (F.xxhash64("text") == F.col("_lines_version"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("_chunks", lambda r: (i >= r["start"]) & (i < r["stop"])))
-    n_removed = F.aggregate("_chunks", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    gone = F.flatten(F.transform("_ranges", lambda r: F.sequence(r["start"], r["stop"] - 1)))
     found = docs.drop("n_lines", "n_removed").join(repeats, same, "left")
+    found = found.withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+    found = found.withColumn("_lines", F.when(F.col("_kept").isNotNull(), lines))
     return found.withColumns(
         {
             "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(n_removed, F.lit(0).cast("long")),
-            "text": F.when(F.col("_chunks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+            "n_removed": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).cast("long"),
+            "text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(
+                F.array_join(F.transform("_kept", lambda i: F.get(F.col("_lines"), i)), "\n")
+            ),
         }
-    ).drop("_chunk_id", "_chunk_version", "_chunks")
+    ).drop("_lines_id", "_lines_version", "_ranges", "_kept", "_lines")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
