@@ -1,31 +1,32 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  A few different pages of each host are parsed into
-trees and aligned by simple tree matching: two nodes can match if their labels agree, and
-the children of matching nodes are aligned in order for the largest number of matches.
-Text that is the same in all aligned pages belongs to the template; text that varies fills
-its slots.  Slots of menus, headers, footers, side bars, notices, adverts, forms and reader
-comments vary too, so elements with such a role are left out as well.
+Pages of one host share templates.  Pages whose main part is at the same place in the tree
+have the same layout.  Their trees are aligned by the tags from the root, and each aligned
+text is counted over all pages of the layout: what most pages hold belongs to the template,
+what varies fills its slots.  Slots of menus, headers, footers, side bars, notices, adverts,
+forms and reader comments vary too, so elements with such a role are left out as well.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.functions.joins import bounded_broadcast
 from refectory.llm.stored import stored
 
-# Pages aligned for each host; a template needs at least three different ones.
-SAMPLE_PAGES = 8
-# Up to this many hosts, their samples and templates are sent to the pages.
-BROADCAST_HOSTS = 20_000
+# A template's texts are on at least so many different pages.
 LEAST_PAGES = 3
+# Templates of up to this many hosts are sent to the pages.
+BROADCAST_HOSTS = 20_000
 MAX_DEPTH = 100
 
 _RAW = "script|style|noscript|template|iframe|textarea|svg|object"
@@ -49,26 +50,52 @@ _SKIPPED_ROLES = frozenset(
 )
 
 
+
 class Node:
-    """An element, or a text without tag names; ``path`` has the labels from the root."""
+    """An element, or a text with the tag ``#text``.
+
+    ``path`` is a hash of the tags from the root.  ``named`` tells that a class, id or role
+    names a part to skip, ``size`` is the length of the text outside skipped tags, and
+    ``has_main`` and ``has_block`` tell what is inside.
+    """
 
-    __slots__ = ("label", "tag", "path", "text", "children", "skipped")
+    __slots__ = ("tag", "path", "text", "children", "named", "skipped", "size", "has_main", "has_block")
 
-    def __init__(self, label: str, tag: str, path: str, text: str = "", skipped: bool = False):
-        self.label, self.tag, self.path, self.text, self.skipped = label, tag, path, text, skipped
+    def __init__(self, tag: str, path: int, text: str = "", named: bool = False):
+        self.tag, self.path, self.text, self.named = tag, path, text, named
         self.children: list[Node] = []
+        self.skipped = self.has_main = self.has_block = False
+        self.size = len(text.strip())
+
+
+def names_skipped_part(attributes: str) -> bool:
+    names = " ".join("".join(found) for found in _ROLE.findall(attributes)).lower()
+    return not _SKIPPED_ROLES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def parse(page: str) -> Node:
-    """The page's tree.  Unclosed elements end with their parent, stray end tags are
-    ignored, and elements nested deeper than ``MAX_DEPTH`` become siblings."""
-    root = Node("", "", "")
+    """The page's tree.  Unclosed elements end with their parent, and stray end tags are
+    ignored."""
+    root = Node("", 0)
     stack, at = [root], 0
+    is_open: Counter[str] = Counter()
+    order: list[tuple[Node, Node]] = []  # each node with its parent, parents first
+
+    def add(node: Node) -> None:
+        stack[-1].children.append(node)
+        order.append((node, stack[-1]))
 
     def add_text(text: str) -> None:
         if text:
-            top = stack[-1]
-            top.children.append(Node("#text", "#text", top.path, html.unescape(text), top.skipped))
+            add(Node("#text", stack[-1].path, html.unescape(text)))
+
+    def close(*tags: str) -> None:
+        """End the innermost element with one of ``tags`` if it has the first of them."""
+        if is_open[tags[0]]:
+            depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in tags)
+            if stack[depth].tag == tags[0]:
+                is_open.subtract(node.tag for node in stack[depth:])
+                del stack[depth:]
 
     for token in _TOKEN.finditer(page):
         add_text(page[at : token.start()])
@@ -77,105 +104,104 @@ def parse(page: str) -> Node:
             continue
         tag = tag.lower()
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            close(tag)
             continue
         if tag in _ENDS_PARAGRAPH:
-            closes = "li" if tag == "li" else "p"
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == closes or stack[i].tag in ("ul", "ol", "table")), 0)
-            if depth and stack[depth].tag == closes:
-                del stack[depth:]
-        roles = " ".join("".join(found) for found in _ROLE.findall(token["attributes"])).lower()
-        skipped = stack[-1].skipped or tag in _SKIPPED_TAGS or not _SKIPPED_ROLES.isdisjoint(re.split(r"[^a-z]+", roles))
-        label = f"{tag}.{roles}" if roles else tag
-        node = Node(label, tag, f"{stack[-1].path}/{label}", skipped=skipped)
-        stack[-1].children.append(node)
+            close("li" if tag == "li" else "p", "ul", "ol", "table")
+        node = Node(tag, xxhash.xxh64_intdigest(tag, stack[-1].path), named=names_skipped_part(token["attributes"]))
+        add(node)
         if tag not in _VOID and not token["attributes"].endswith("/") and len(stack) < MAX_DEPTH:
             stack.append(node)
+            is_open[tag] += 1
     add_text(page[at:])
+    _mark_skipped(root, order)
     return root
 
 
-def inline_texts(block: Node) -> list[Node]:
-    """The texts of a paragraph-like element; none if it holds other such elements.  They
-    belong to the template together or not at all."""
-    if block.tag not in _ENDS_PARAGRAPH:
-        return []
-    found, queue = [], list(reversed(block.children))
+def _mark_skipped(root: Node, order: list[tuple[Node, Node]]) -> None:
+    """Skip elements by tag or name, with all they hold."""
+    for node, parent in reversed(order):
+        parent.has_block |= node.has_block or node.tag in _ENDS_PARAGRAPH
+        if node.tag not in _SKIPPED_TAGS:
+            parent.size += node.size
+            parent.has_main |= node.has_main or (node.tag in ("article", "main", "h1") and not node.named)
+    for node, parent in order:
+        node.skipped = parent.skipped or node.tag in _SKIPPED_TAGS or node.named
+
+
+def main_parts(root: Node) -> list[Node]:
+    """The outermost articles and main parts outside skipped elements."""
+    parts, queue = [], [root]
     while queue:
         node = queue.pop()
-        if node.tag in _ENDS_PARAGRAPH:
-            return []
-        if node.tag == "#text":
-            found.append(node)
+        if node.tag in ("article", "main") and not node.skipped:
+            parts.append(node)
+        else:
+            queue.extend(reversed(node.children))
+    return parts
+
+
+def layout_of(root: Node) -> int:
+    """The place of the first article or main part, else of the first main heading; 0 for
+    pages without them."""
+    if parts := main_parts(root):
+        return parts[0].path
+    queue = [root]
+    while queue:
+        node = queue.pop()
+        if node.tag == "h1" and not node.skipped:
+            return node.path
         queue.extend(reversed(node.children))
+    return 0
+
+
+def aligned_texts(root: Node) -> dict[int, list[Node]]:
+    """The texts outside skipped elements by a hash of layout, place and words.  The texts of
+    a paragraph-like element, one without other such elements, belong together."""
+    found: dict[int, list[Node]] = {}
+    layout = layout_of(root)
+
+    def add(path: int, texts: list[Node]) -> None:
+        if words := "".join(x.text for x in texts).split():
+            found.setdefault(xxhash.xxh64_intdigest(" ".join(words), path ^ layout), []).extend(texts)
+
+    queue: list[tuple[Node, list[Node] | None]] = [(root, None)]
+    paragraphs: list[tuple[int, list[Node]]] = []
+    while queue:
+        node, paragraph = queue.pop()
+        if node.skipped:
+            continue
+        if node.tag == "#text":
+            if paragraph is None:
+                add(node.path, [node])
+            else:
+                paragraph.append(node)
+        elif paragraph is None and node.tag in _ENDS_PARAGRAPH and not node.has_block:
+            paragraph = []
+            paragraphs.append((node.path, paragraph))
+        queue.extend((child, paragraph) for child in reversed(node.children))
+    for path, texts in paragraphs:
+        add(path, texts)
     return found
 
 
-def _joined(texts: list[Node]) -> list[str]:
-    return "".join(x.text for x in texts).split()
-
-
-def same_texts(a: Node, b: Node) -> tuple[int, set[tuple[str, str]]]:
-    """Simple tree matching: (number of matching nodes, (path, text) of the texts that
-    match and are equal)."""
-    if a.label != b.label:
-        return 0, set()
-    if a.label == "#text":
-        equal = a.text == b.text
-        return 1 + equal, {(a.path, " ".join(a.text.split()))} if equal else set()
-    own, other = inline_texts(a), inline_texts(b)
-    if own and other:
-        equal = _joined(own) == _joined(other)
-        return 1 + equal, {(x.path, " ".join(x.text.split())) for x in own} if equal else set()
-    row = [(0, None)] * (len(b.children) + 1)  # matches so far and a linked list of what matched
-    for x in a.children:
-        above, row = row, [(0, None)]
-        for j, y in enumerate(b.children):
-            best = max(above[j + 1], row[j], key=lambda cell: cell[0])
-            if x.label == y.label:
-                count, found = same_texts(x, y)
-                if above[j][0] + count > best[0]:
-                    best = (above[j][0] + count, (above[j][1], found))
-            row.append(best)
-    total, link = row[-1]
-    texts: set[tuple[str, str]] = set()
-    while link:
-        link, found = link
-        texts |= found
-    return total + 1, texts
-
-
-def induce_template(pages: list[str]) -> list[str]:
-    """``path`` and text, separated by a line feed, of the texts that all pages share at
-    matching places; none for fewer than ``LEAST_PAGES`` different pages."""
-    first, *others = [parse(p) for p in sorted(set(pages))] or [None]
-    if len(others) + 1 < LEAST_PAGES:
-        return []
-    shared = set.intersection(*(same_texts(first, other)[1] for other in others))
-    return sorted(f"{path}\n{text}" for path, text in shared if text)
-
-
-def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The page's blocks outside skipped elements and the template, joined by a space.
     If the page marks an article or main part, only that part counts."""
     root = parse(page or "")
-    parts: list[Node] = []
-    queue = [root]
-    while queue:
-        node = queue.pop()
-        if node.tag in ("article", "main") and not node.skipped:
-            parts.append(node)
-        else:
-            queue.extend(reversed(node.children))
+    parts = main_parts(root)
+    if template:
+        for key, texts in aligned_texts(root).items():
+            if key in template:
+                for node in texts:
+                    node.skipped = True
     pieces: list[str] = []
     queue = list(reversed(parts or [root]))
-    border = Node("", "br", "")
+    border = Node("br", 0)
     while queue:
         node = queue.pop()
         if node.tag == "#text":
-            if not node.skipped and not (template and f"{node.path}\n{' '.join(node.text.split())}" in template):
+            if not node.skipped:
                 pieces.append(node.text)
         else:
             if node.tag in _BLOCKS:
@@ -192,23 +218,28 @@ def host_of(url: Column) -> Column:
 
 
 def host_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """host and template of each host of ``pages`` (host, html) with enough pages.
+    """host and template (hashes of its texts) of each host of ``pages`` (host, html).
 
-    Up to ``SAMPLE_PAGES`` different pages are taken by hash; the choice is limited within
-    each task before the shuffle, so a host with most of the pages is no burden.
+    Texts on at least ``LEAST_PAGES`` and on over half of a layout's pages belong to the
+    template.  Pages with the same texts count once, pages without text not at all.
     """
-    marked = pages.where("html IS NOT NULL").select("host", F.xxhash64("html").alias("version"), "html")
-    number = F.dense_rank().over(Window.partitionBy("host").orderBy("version"))
-    chosen = marked.select("host", "version").distinct().withColumn("n", number).where(F.col("n") <= SAMPLE_PAGES)
-    chosen = stored(spark, chosen.select("host", "version"), "sample-pages")
-    chosen = bounded_broadcast(chosen, BROADCAST_HOSTS * SAMPLE_PAGES)
-    sample = marked.join(chosen, ["host", "version"]).dropDuplicates(["host", "version"])
 
-    def induce(group: pa.Table) -> pa.Table:
-        found = induce_template(group["html"].to_pylist())
-        return pa.table({"host": group["host"][:1], "template": pa.array([found], pa.list_(pa.string()))})
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
+        for batch in batches:
+            roots = [parse(page.as_py()) for page in batch["html"]]
+            keys = [sorted(aligned_texts(root)) for root in roots]
+            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            texts = pa.ListArray.from_arrays(ends, signed([k for own in keys for k in own]))
+            yield pa.RecordBatch.from_arrays([batch["host"], signed([layout_of(r) for r in roots]), texts], ["host", "layout", "texts"])
 
-    return sample.groupBy("host").applyInArrow(induce, "host string, template array<string>")
+    aligned = pages.where("html IS NOT NULL").select("host", "html").mapInArrow(align, "host string, layout long, texts array<long>")
+    different = aligned.where(F.size("texts") > 0).withColumn("version", F.xxhash64("texts")).dropDuplicates(["host", "layout", "version"])
+    different = stored(spark, different.drop("version"), "page-layouts")
+    layouts = different.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    counts = different.select("host", "layout", F.explode("texts").alias("text")).groupBy("host", "layout", "text").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where(F.col("n") >= LEAST_PAGES).join(layouts, ["host", "layout"]).where("2 * n > pages")
+    return common.groupBy("host").agg(F.collect_set("text").alias("template"))
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -219,7 +250,7 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            templates = map(frozenset, (t or () for t in batch["template"].to_pylist()))
+            templates = (frozenset(k % (1 << 64) for k in t or ()) for t in batch["template"].to_pylist())
             texts = [main_text(page.as_py(), template) for page, template in zip(batch["html"], templates, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
