@@ -50,6 +50,11 @@ _SKIPPED_ROLES = frozenset(
 )
 
 
+# In a class like "has-sidebar" these say something about the page, not what the element is.
+_ABOUT_PAGE = frozenset("has have no not with without".split())
+# An article with one of these roles is not the page's own.
+_OTHER_ARTICLES = frozenset("ad ads comment comments related replies respond".split())
+
 
 class Node:
     """An element, or a text with the tag ``#text``.
@@ -68,9 +73,13 @@ class Node:
         self.size = len(text.strip())
 
 
-def names_skipped_part(attributes: str) -> bool:
-    names = " ".join("".join(found) for found in _ROLE.findall(attributes)).lower()
-    return not _SKIPPED_ROLES.isdisjoint(re.split(r"[^a-z]+", names))
+def names_skipped_part(tag: str, attributes: str) -> bool:
+    if tag in ("html", "body", "main"):
+        return False
+    roles = _OTHER_ARTICLES if tag == "article" else _SKIPPED_ROLES
+    names = " ".join("".join(found) for found in _ROLE.findall(attributes)).lower().split()
+    parts = (re.split(r"[^a-z]+", name) for name in names)
+    return any(not roles.isdisjoint(words) and _ABOUT_PAGE.isdisjoint(words) for words in parts)
 
 
 def parse(page: str) -> Node:
@@ -108,7 +117,7 @@ def parse(page: str) -> Node:
             continue
         if tag in _ENDS_PARAGRAPH:
             close("li" if tag == "li" else "p", "ul", "ol", "table")
-        node = Node(tag, xxhash.xxh64_intdigest(tag, stack[-1].path), named=names_skipped_part(token["attributes"]))
+        node = Node(tag, xxhash.xxh64_intdigest(tag, stack[-1].path), named=names_skipped_part(tag, token["attributes"]))
         add(node)
         if tag not in _VOID and not token["attributes"].endswith("/") and len(stack) < MAX_DEPTH:
             stack.append(node)
@@ -119,14 +128,16 @@ def parse(page: str) -> Node:
 
 
 def _mark_skipped(root: Node, order: list[tuple[Node, Node]]) -> None:
-    """Skip elements by tag or name, with all they hold."""
+    """Skip elements by tag or name, with all they hold.  A name doesn't count on an element
+    that holds most of the page's text and its article, main part or heading."""
     for node, parent in reversed(order):
         parent.has_block |= node.has_block or node.tag in _ENDS_PARAGRAPH
         if node.tag not in _SKIPPED_TAGS:
             parent.size += node.size
             parent.has_main |= node.has_main or (node.tag in ("article", "main", "h1") and not node.named)
     for node, parent in order:
-        node.skipped = parent.skipped or node.tag in _SKIPPED_TAGS or node.named
+        named = node.named and not (node.has_main and 2 * node.size > root.size)
+        node.skipped = parent.skipped or node.tag in _SKIPPED_TAGS or named
 
 
 def main_parts(root: Node) -> list[Node]:
