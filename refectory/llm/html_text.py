@@ -27,7 +27,6 @@ from refectory.llm.stored import stored
 LEAST_PAGES = 3
 # Templates of up to this many hosts are sent to the pages.
 BROADCAST_HOSTS = 20_000
-MAX_DEPTH = 100
 
 _RAW = "script|style|noscript|template|iframe|textarea|svg|object"
 _TOKEN = re.compile(
@@ -119,7 +118,7 @@ def parse(page: str) -> Node:
             close("li" if tag == "li" else "p", "ul", "ol", "table")
         node = Node(tag, xxhash.xxh64_intdigest(tag, stack[-1].path), named=names_skipped_part(tag, token["attributes"]))
         add(node)
-        if tag not in _VOID and not token["attributes"].endswith("/") and len(stack) < MAX_DEPTH:
+        if tag not in _VOID and not token["attributes"].endswith("/"):
             stack.append(node)
             is_open[tag] += 1
     add_text(page[at:])
