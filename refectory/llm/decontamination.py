@@ -5,7 +5,9 @@ the two is close to nothing.  The search therefore compares an item with stretch
 own size:
 
 1. Items are partitioned by size: class ``s`` has items of more than ``s / 2`` and at most
-   ``s`` shingles (runs of five words).
+   ``s`` shingles (runs of five words).  Items of up to ``SHORT_ITEM`` different shingles are
+   looked up exactly instead: a document that holds enough of them holds one of the few that
+   can't all be missing, and the rarest are taken for these.
 2. For each class, documents are read in windows of ``2 s`` shingles that start every ``s``
    shingles.  A passage of an item's length lies within one of them, and shares at least a
    fifth of the window's shingles with it.
@@ -34,6 +36,7 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 PERMUTATIONS = 48
 SMALLEST_CLASS = 16
+SHORT_ITEM = 16
 # Items are searched in blocks with about this much text, which bounds what is broadcast.
 BLOCK_BYTES = 16 << 20
 
@@ -55,31 +58,66 @@ def size_class(shingles: int) -> int:
     return max(0, (shingles - 1).bit_length() - (SMALLEST_CLASS - 1).bit_length())
 
 
+def matches(mine: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each place in ``mine`` whose value is in ``theirs``, with its places there."""
+    seen = np.zeros(1 << 16, bool)
+    seen[theirs >> np.uint64(48)] = True
+    hits = np.flatnonzero(seen[mine >> np.uint64(48)])
+    order = np.argsort(theirs)
+    at = np.searchsorted(theirs[order], mine[hits], "left")
+    until = np.searchsorted(theirs[order], mine[hits], "right")
+    for hit, a, b in zip(hits[until > at], at[until > at], until[until > at], strict=True):
+        yield hit, order[a:b]
+
+
+def telling_shingles(shingles: list[np.ndarray], share: float) -> tuple[np.ndarray, np.ndarray]:
+    """(item numbers, shingles) such that a text with at least ``share`` of a short item's
+    shingles holds one of those listed for it."""
+    short = [i for i, s in enumerate(shingles) if 0 < len(s) <= SHORT_ITEM]
+    values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(shingles[i] for i in short)]), return_counts=True)
+    items, chosen = [], [np.empty(0, np.uint64)]
+    for i in short:
+        own = shingles[i]
+        least = next((k for k in range(1, len(own)) if k / len(own) >= share), len(own))
+        rarest = np.argsort(counts[np.searchsorted(values, own)], kind="stable")[: len(own) - least + 1]
+        items += [i] * len(rarest)
+        chosen.append(own[rarest])
+    return np.array(items, np.int64), np.concatenate(chosen)
+
+
 @dataclass
 class ItemIndex:
-    """Distinct shingles of each item and, by size class, their MinHash values."""
+    """Distinct shingles of each item, those to look up for short items and, by size class,
+    the MinHash values of the others."""
 
     ids: list
     shingles: list[np.ndarray]
+    share: float
+    short: tuple[np.ndarray, np.ndarray]  # item numbers, shingles
     signatures: dict[int, tuple[np.ndarray, np.ndarray]]  # class: (item numbers, values by permutation)
 
     @classmethod
-    def build(cls, ids: list, texts: list[str | None]) -> ItemIndex:
+    def build(cls, ids: list, texts: list[str | None], share: float) -> ItemIndex:
         hashes, offsets = plain_shingles(pa.array(texts, pa.string()))
         shingles = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         classes: dict[int, list[int]] = {}
         for i, s in enumerate(shingles):
-            if len(s):
+            if len(s) > SHORT_ITEM:
                 classes.setdefault(size_class(int(offsets[i + 1] - offsets[i])), []).append(i)
         signatures = {
             k: (np.array(own), np.array([[(shingles[i] * f).min() for i in own] for f in _FACTORS], np.uint64))
             for k, own in classes.items()
         }
-        return cls(ids, shingles, signatures)
+        return cls(ids, shingles, share, telling_shingles(shingles, share), signatures)
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
-        """(text, item) wherever a window of the text agrees with an item in some MinHash."""
+        """(text, item) wherever a text holds a listed shingle of a short item, or a window of
+        the text agrees with an item in some MinHash."""
         found: set[tuple[int, int]] = set()
+        items, values = self.short
+        for place, same in matches(hashes, values):
+            text = int(np.searchsorted(offsets, place, "right")) - 1
+            found.update((text, int(i)) for i in items[same])
         counts = -(-np.diff(offsets) // SMALLEST_CLASS)
         text = np.repeat(np.arange(len(counts)), counts)
         if not len(text) or not self.signatures:
@@ -98,23 +136,18 @@ class ItemIndex:
             window[:, joined] = np.minimum(low[:, joined], low[:, joined + 1])
             items, values = self.signatures[k]
             for mine, theirs in zip(window, values, strict=True):
-                seen = np.zeros(1 << 16, bool)
-                seen[theirs >> np.uint64(48)] = True
-                hits = np.flatnonzero(seen[mine >> np.uint64(48)])
-                order = np.argsort(theirs)
-                at = np.searchsorted(theirs[order], mine[hits], "left")
-                until = np.searchsorted(theirs[order], mine[hits], "right")
-                for hit, a, b in zip(hits[until > at], at[until > at], until[until > at], strict=True):
-                    found.update((int(text[hit]), int(i)) for i in items[order[a:b]])
+                for hit, same in matches(mine, theirs):
+                    found.update((int(text[hit]), int(i)) for i in items[same])
         return found
 
-    def contained(self, hashes: np.ndarray, offsets: np.ndarray, share: float) -> list[tuple[int, int, float]]:
-        """(text, item, exact share of the item's shingles in the text), from ``share`` on."""
+    def contained(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
+        """(text, item, exact share of the item's shingles in the text), from
+        ``share`` on."""
         result = []
         for text, item in sorted(self.candidates(hashes, offsets)):
             own = self.shingles[item]
             part = float(np.isin(own, hashes[offsets[text] : offsets[text + 1]]).mean())
-            if part >= share:
+            if part >= self.share:
                 result.append((text, item, part))
         return result
 
@@ -136,11 +169,11 @@ def contaminated(
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = spark.sparkContext.broadcast(ItemIndex.build(own["item_id"].to_pylist(), own["text"].to_pylist()))
+        index = spark.sparkContext.broadcast(ItemIndex.build(own["item_id"].to_pylist(), own["text"].to_pylist(), share))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (part for batch in batches for part in slices(batch)):
-                found = index.value.contained(*plain_shingles(batch["text"]), share)
+                found = index.value.contained(*plain_shingles(batch["text"]))
                 text, item, part = zip(*found, strict=True) if found else ((), (), ())
                 ids = pa.array([index.value.ids[i] for i in item], own.schema.field("item_id").type)
                 rows = batch["doc_id"].take(pa.array(text, pa.int64()))
