@@ -7,7 +7,7 @@ documents table.  ``folder`` holds the other tables a stage needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.functions.joins import bounded_broadcast
@@ -19,6 +19,18 @@ from refectory.llm.simhash import near_duplicate_groups
 from refectory.llm.stored import stored
 
 
+def document_key() -> Column:
+    """doc_id and a hash of the text, since ids can be missing or shared; rows without an id
+    come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("version"))
+
+
+def matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined by ``how`` (left_semi or left_anti) with ``keys`` (doc_id, version)."""
+    keys = bounded_broadcast(keys.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct())
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), how)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that no quality rule rejects.
 
@@ -26,10 +38,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     all the counts, which makes the plan too large to optimize.
     """
     judged = judge_documents(docs.select("doc_id", "text")).select("doc_id", F.xxhash64("text").alias("version"), "kept")
-    rejected = stored(spark, judged, "verdicts").where("NOT kept").distinct()
-    rejected = bounded_broadcast(rejected.select(F.col("doc_id").alias("_id"), "version"))
-    same = docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["version"])
-    return docs.join(rejected, same, "left_anti")
+    return matching(docs, stored(spark, judged, "verdicts").where("NOT kept"), "left_anti")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,15 +49,21 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    groups = near_duplicate_groups(spark, docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest doc_id.  Of
+    rows that repeat both doc_id and text, one stays."""
+    groups = near_duplicate_groups(spark, docs.select(document_key().alias("doc_id"), "text"))
+    groups = stored(spark, groups.select("doc_id.*", (F.col("doc_id") == F.col("component_id")).alias("kept")), "near-duplicates")
+    left = matching(docs, groups.where("NOT kept"), "left_anti")
+    repeated = groups.where("kept").groupBy("doc_id", "version").count().where("count > 1")
+    one = matching(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matching(left, repeated, "left_anti").unionByName(one).select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contaminated(spark, docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    leaks = contaminated(spark, keyed, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return matching(docs, stored(spark, leaks.select("doc_id.*"), "leaks"), "left_anti")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -57,7 +57,8 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             found = np.array([simhash(t, width) for t in batch["text"].to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fingerprint bigint")
 
 
 def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
