@@ -27,7 +27,8 @@ def _state(edges: DataFrame) -> tuple:
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge of ``edges`` (src, dst); the component
-    is the smallest node in it.  Self-loops and edges with a NULL end are ignored.
+    is the smallest node in it.  A node linked only to itself is a component of one.  Edges
+    with a NULL end are ignored.
 
     Each round links every node's larger neighbours to its smallest neighbour, then every
     node and its smaller neighbours to the smallest of them.  Both steps keep components
@@ -36,8 +37,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     smallest node.  Each round is checkpointed to the shared folder.
     """
     checkpoint_root(spark)
-    stars = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    stars = stars.where("src != dst").distinct().checkpoint()
+    stars = edges.dropna().select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    stars = stars.distinct().checkpoint()
+    loops, stars = stars.where("src = dst"), stars.where("src != dst")
     before, now = None, _state(stars)
     while now != before:
         both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -51,4 +53,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         )
         before, now = now, _state(stars)
     roots = stars.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
-    return stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+    found = stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+    if loops.isEmpty():
+        return found
+    alone = loops.select(F.col("src").alias("node"), F.col("dst").alias("component")).join(found, "node", "left_anti")
+    return found.unionByName(alone)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refectory.sources.records import numbered_lines
 from refectory.sources.tables import ACCESS_LOG_COLUMNS
 
 # One field: quoted with doubled inner quotes, or unquoted without quotes and commas.
@@ -93,12 +94,7 @@ def parsed_and_rejected(x: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_export_files(spark, path: str) -> DataFrame:
-    """Export files as ``(file_name, line_no, line)``: each file is read whole, so
-    line numbers are exact; files are small daily deliveries."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    """Export files as ``(file_name, line_no, line)`` with exact line numbers; a large file
+    is read by many tasks."""
+    name = F.element_at(F.split("file", "/"), -1).alias("file_name")
+    return numbered_lines(spark, path).select(name, F.col("line_no").cast("int"), "line")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 ACCESS_LOG_SCHEMA = T.StructType(
     [
-        T.StructField("id", T.LongType()),
+        T.StructField("id", T.LongType(), nullable=False),
         T.StructField("time", T.TimestampNTZType()),
         T.StructField("pin", T.StringType()),
         T.StructField("card_no", T.StringType()),
@@ -26,6 +26,15 @@ ACCESS_LOG_SCHEMA = T.StructType(
 )
 ACCESS_LOG_COLUMNS = [f.name for f in ACCESS_LOG_SCHEMA.fields]
 
+# The card-holder table in the order of its export; the billing reads PEOPLE_COLUMNS.
+PEOPLE_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.LongType(), nullable=False)]
+    + [
+        T.StructField(name, T.StringType())
+        for name in ["badge", "card", "first_name", "last_name", "account", "diet", "category", "plan", "gender"]
+    ]
+    + [T.StructField("birthday", T.DateType()), T.StructField("identity_card", T.StringType())]
+)
 PEOPLE_COLUMNS = [
     "user_id", "badge", "card", "first_name", "last_name", "account", "diet", "category", "plan",
 ]
