@@ -393,32 +393,27 @@ def ingest_log_export(spark: SparkSession, base: str) -> DataFrame:
     return parsed
 
 
+def delivered_log(spark: SparkSession, base: str, work: str):
+    """(inputs with the re-export delivery merged into the stored log, what it changed)."""
+    parsed, _ = parsed_delivery(spark, base, work)
+    inputs, path = Inputs(spark, base), f"{work}/log"
+    log_store.store_log(inputs.access_log, path)
+    changes = log_store.merge_delivery(spark, path, parsed)
+    return inputs.with_table("access_log", log_store.stored_log(spark, path)), changes
+
+
 def merge_log_delivery(spark: SparkSession, base: str) -> DataFrame:
     """The stored log with the parsed re-export delivery upserted, one row per id."""
-    work = new_work_dir(spark, "merge_log_delivery")
-    parsed, _ = parsed_delivery(spark, base, work)
-    merged = log_store.merge_log(Inputs(spark, base).access_log, parsed)
-    log_store.store_merged_log(merged, f"{work}/merged")
-    return spark.read.parquet(f"{work}/merged")
+    return delivered_log(spark, base, new_work_dir(spark, "merge_log_delivery"))[0].access_log
 
 
 def late_billing_corrections(spark: SparkSession, base: str) -> DataFrame:
-    """What a late log delivery adds to or takes from the bills of each month."""
+    """What a late log delivery adds to or takes from the bills of each month.  Only months
+    whose swipes changed are billed again."""
     work = new_work_dir(spark, "late_billing_corrections")
-    parsed, _ = parsed_delivery(spark, base, work)
     issued = billing_run(spark, base, "issued", store=["tariffs", "charges"])
-    log_store.store_merged_log(log_store.merge_log(issued.inputs.access_log, parsed), f"{work}/merged")
-    inputs = issued.inputs.with_table("access_log", spark.read.parquet(f"{work}/merged"))
-    corrected = BillingRun(spark, inputs, issued.periods, f"{work}/corrected", store=["tariffs", "charges"])
-    return written_report(spark, "late_billing_corrections", reports.billing_corrections(issued.charges(), corrected.charges()))
-
-
-def rebill_late_periods(spark: SparkSession, base: str) -> DataFrame:
-    """Months whose swipes the merged delivery changes, each closed again."""
-    work = new_work_dir(spark, "rebill_late_periods")
-    parsed, _ = parsed_delivery(spark, base, work)
-    inputs = Inputs(spark, base)
-    log_store.store_merged_log(log_store.merge_log(inputs.access_log, parsed), f"{work}/merged")
-    merged = spark.read.parquet(f"{work}/merged")
-    return rebill.rebill_late_periods(spark, inputs, merged, default_periods(), f"{work}/closed",
-                                      no_fallback_devices=NO_FALLBACK_DEVICES)
+    inputs, changes = delivered_log(spark, base, work)
+    changed = [r["period"] for r in rebill.swipe_changes(changes, inputs.readers, issued.periods).select("period").collect()]
+    old = issued.charges().where(F.col("period").isin(changed))
+    new = BillingRun(spark, inputs, changed, f"{work}/corrected", store=["tariffs", "charges"]).charges() if changed else old
+    return written_report(spark, "late_billing_corrections", reports.billing_corrections(old, new))

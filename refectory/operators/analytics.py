@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refectory.functions.text import identity
-from refectory.operators.rating import once_per_meal_rank
+from refectory.operators.rating import repeated_at_meal
 from refectory.rules import DEFAULT_RULES, BillingRules
 
 
@@ -236,9 +236,7 @@ def statement_reconciliation(statement: DataFrame, accounts: DataFrame, meals: D
 
 def repeat_swipes(rated: DataFrame) -> DataFrame:
     """Second and later swipes at once-only meals, which the repeat rule leaves uncharged."""
-    return once_per_meal_rank(rated).where(F.col("meal_rank") > 1).select(
-        "period", "id", "first_name", "last_name", "day", "meal", "hm"
-    )
+    return repeated_at_meal(rated).select("period", "id", "first_name", "last_name", "day", "meal", "hm")
 
 
 def unpriced_swipes(rated: DataFrame) -> DataFrame:

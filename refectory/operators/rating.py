@@ -156,18 +156,21 @@ def _meal_order():
     return [F.col(c).asc_nulls_last() for c in ["minute", "id"] + rest]
 
 
-def once_per_meal_rank(rated: DataFrame) -> DataFrame:
-    """Priced, non-repeatable rows with ``meal_rank``: 1 for the row the repeat rule keeps.
+def repeated_at_meal(rated: DataFrame) -> DataFrame:
+    """Priced rows of once-only meals that the repeat rule leaves uncharged.
 
-    One row per (period, day, meal, identity) is kept, readers ignored; all NULL
-    identities form one group.  The kept row has the smallest minute, then id, then
-    the remaining columns in order, NULLs last.
+    One row per (period, day, meal, identity) is charged, readers ignored; all NULL
+    identities form one group.  It has the smallest minute, then id, then the remaining
+    columns in order, NULLs last.  An aggregate finds these rows, combined before the
+    shuffle, and an anti join removes them, so no task holds all swipes of one identity.
     """
     once = rated.where(F.col("meal").isNotNull() & ~F.col("repeatable"))
-    w = Window.partitionBy("period", "day", "meal", identity(F.col("first_name"), F.col("last_name"))).orderBy(
-        *_meal_order()
-    )
-    return once.withColumn("meal_rank", F.row_number().over(w))
+    rest = [c for c in RATED_COLUMNS if c not in ("minute", "id")]
+    # NULLs are the smallest values of a struct, so a flag before each column puts them last.
+    place = F.struct(*(x for c in ["minute", "id", *rest] for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
+    once = once.select("*", place.alias("_place"))
+    charged = once.groupBy("period", "day", "meal", identity(F.col("first_name"), F.col("last_name"))).agg(F.min("_place").alias("_place"))
+    return once.join(charged.select("_place"), "_place", "left_anti").select(*rated.columns)
 
 
 def billable_charges(rated: DataFrame, rules: BillingRules = DEFAULT_RULES, by_holder: bool = False) -> DataFrame:

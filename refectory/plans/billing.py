@@ -11,7 +11,8 @@ its run folder, partitioned by period, and read back:
 
 Later stages read the stored earlier ones, which cuts the lineage: a lost executor
 recomputes from the last stored stage, not from the raw log.  Stages not stored stay
-part of the lazy plan of the stage that uses them.
+part of the lazy plan of the stage that uses them.  A run in the folder of a stopped one
+takes the stages that are complete there.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from refectory.functions.joins import DEFAULT_BROADCAST_ROWS
 from refectory.functions.periods import normalize_periods
 from refectory.operators import rating, swipes, tariffs
 from refectory.rules import DEFAULT_RULES, BillingRules
-from refectory.sources.stages import load_stage, save_stage
+from refectory.sources.stages import load_stage, save_stage, stored_periods
 from refectory.sources.tables import Inputs
 
 
@@ -50,14 +51,14 @@ class BillingRun:
 
     def _stage(self, name: str, build, partitioned: bool = True) -> DataFrame:
         if name not in self._stored:
-            df = build()
             if name not in self.store:
-                self._stored[name] = df
+                self._stored[name] = build()
             elif partitioned:
-                save_stage(df, self.path(name), self.periods)
-                stored = load_stage(self.spark, self.path(name), self.periods)
-                self._stored[name] = stored.select(*df.columns)
+                if not set(self.periods) <= stored_periods(self.spark, self.path(name)):
+                    save_stage(build(), self.path(name), self.periods)
+                self._stored[name] = load_stage(self.spark, self.path(name), self.periods)
             else:
+                df = build()
                 df.write.mode("overwrite").parquet(self.path(name))
                 self._stored[name] = self.spark.read.schema(df.schema).parquet(self.path(name))
         return self._stored[name]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for log staging, export parsing, merging and rebilling."""
+"""Reference SQL (DuckDB dialect) for log staging, export parsing, merging and corrections."""
 
 import re
 
@@ -60,17 +60,7 @@ MERGE_LOG_DELIVERY_SQL = f"WITH {PARSED_CTE},\n{MERGED_CTE}\nSELECT * FROM merge
 
 STAGE_LOG_BY_PERIOD_SQL = """SELECT *, CAST(date_trunc('month', time) AS DATE) AS period FROM access_log"""
 
-_NEW_SWIPES = SWIPES_CTE.replace("swipes AS (", "new_swipes AS (").replace("FROM access_log AS l", "FROM merged AS l")
-
-REBILL_LATE_PERIODS_SQL = f"""WITH {PARSED_CTE},
-{MERGED_CTE},
-{PERIODS_CTE},
-{SWIPES_CTE},
-{_NEW_SWIPES},
-added AS (SELECT period, count(*) AS n FROM (SELECT * FROM new_swipes EXCEPT SELECT * FROM swipes) GROUP BY period),
-removed AS (SELECT period, count(*) AS n FROM (SELECT * FROM swipes EXCEPT SELECT * FROM new_swipes) GROUP BY period)
-SELECT coalesce(a.period, r.period) AS period, coalesce(a.n, 0) AS added, coalesce(r.n, 0) AS removed
-FROM added AS a FULL JOIN removed AS r ON a.period = r.period"""
+NEW_SWIPES_CTE = SWIPES_CTE.replace("swipes AS (", "new_swipes AS (").replace("FROM access_log AS l", "FROM merged AS l")
 
 # The rated and charged rows again, from the swipes of the merged log.
 _NEW_RATED = re.sub(r"\b(swipes|matches|rated_all|rated|once_ranked|charges)\b", r"new_\1", RATED_CTES)
@@ -78,7 +68,7 @@ _NEW_RATED = re.sub(r"\b(swipes|matches|rated_all|rated|once_ranked|charges)\b",
 LATE_BILLING_CORRECTIONS_SQL = f"""WITH {PARSED_CTE},
 {MERGED_CTE},
 {CHAIN},
-{_NEW_SWIPES},
+{NEW_SWIPES_CTE},
 {_NEW_RATED},
 signed AS (
   SELECT period, day, first_name, last_name, account, income, meal, amount, -1 AS n FROM charges

@@ -1,21 +1,26 @@
-"""Rebill closed months after late log rows arrive."""
+"""Billing months again: after late log rows, or with a corrected price sheet."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.operators.swipes import extract_swipes
-from refectory.plans.close import close_run
+from refectory.plans.close import close_run, read_charges
 from refectory.rules import DEFAULT_RULES, BillingRules
 from refectory.sources.tables import Inputs
 
 
-def swipe_changes(old_log: DataFrame, new_log: DataFrame, readers: DataFrame, periods) -> DataFrame:
-    """Per period where the swipes differ: rows only in the new result (added) and
-    only in the old (removed), compared as sets of rows."""
-    old = extract_swipes(old_log, readers, periods)
-    new = extract_swipes(new_log, readers, periods)
+def swipe_changes(changes: DataFrame, readers: DataFrame, periods) -> DataFrame:
+    """Swipes that a merged delivery adds to and removes from each period it affects.
+
+    ``changes`` has the event ``before`` and ``after`` the merge for every changed id.  Other
+    ids have the same swipes as before, so the rest of the log is not read.
+    """
+    old = extract_swipes(changes.where("before IS NOT NULL").select("before.*"), readers, periods)
+    new = extract_swipes(changes.select("after.*"), readers, periods)
     added = new.subtract(old).groupBy("period").agg(F.count(F.lit(1)).alias("added"))
     removed = old.subtract(new).groupBy("period").agg(F.count(F.lit(1)).alias("removed"))
     return added.join(removed, "period", "full").select(
@@ -25,17 +30,51 @@ def swipe_changes(old_log: DataFrame, new_log: DataFrame, readers: DataFrame, pe
     )
 
 
-def rebill_late_periods(spark: SparkSession, inputs: Inputs, new_log: DataFrame, periods, out_dir: str,
+def rebill_late_periods(spark: SparkSession, inputs: Inputs, changes: DataFrame, periods, out_dir: str,
                         rules: BillingRules = DEFAULT_RULES, no_fallback_devices=()) -> DataFrame:
-    """Find the months whose swipes the new log changes and close only those again.
+    """Close again the months whose swipes a merged delivery changed.
 
-    The changed months (one row each, so a short list) are closed with the new log
-    into ``out_dir``; every other month's outputs there stay as they were.  Returns
-    the per-period change counts.
+    ``inputs`` hold the log after the merge and ``changes`` what the merge changed.  Only the
+    changed months (one row each, so a short list) are closed again in ``out_dir``; every
+    other month keeps its reports.  Returns the number of changes in each such month.
     """
-    changes = swipe_changes(inputs.access_log, new_log, inputs.readers, periods).persist()
-    changed = [r["period"] for r in changes.select("period").collect()]
+    found = swipe_changes(changes, inputs.readers, periods).persist()
+    changed = [r["period"] for r in found.select("period").collect()]
     if changed:
-        close_run(spark, inputs.with_table("access_log", new_log), changed, out_dir, "rebill", rules,
-                  no_fallback_devices)
-    return changes
+        close_run(spark, inputs, changed, out_dir, "rebill", rules, no_fallback_devices)
+    return found
+
+
+def changed_sheets(old: DataFrame, new: DataFrame) -> list:
+    """Periods whose price sheets differ in any row."""
+    differ = old.exceptAll(new).unionByName(new.exceptAll(old))
+    return sorted(r["period"] for r in differ.select("period").distinct().collect())
+
+
+def account_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Accounts that owe another amount in the charges ``new`` than in ``old``, per period."""
+    sides = old.select("period", "account", F.col("amount").alias("old"), F.lit(0).alias("new")).unionByName(
+        new.select("period", "account", F.lit(0).alias("old"), F.col("amount").alias("new"))
+    )
+    sums = sides.groupBy("period", "account").agg(F.sum("old").alias("old_amount"), F.sum("new").alias("new_amount"))
+    return sums.where("old_amount != new_amount").withColumn("change", F.col("new_amount") - F.col("old_amount"))
+
+
+def rebill_corrected_sheet(spark: SparkSession, inputs: Inputs, corrected: DataFrame, periods, out_dir: str,
+                           rules: BillingRules = DEFAULT_RULES, no_fallback_devices=()) -> DataFrame:
+    """Bill the months of ``periods`` whose price sheet ``corrected`` changes, and return what
+    that changes for each account.
+
+    The months must be closed in ``out_dir``.  The second bills go to its folder
+    ``corrected``, with the rejects of the corrected sheet; the first bills stay as they are.
+    A month that either sheet keeps from being billed counts as 0 in that run.
+    """
+    sheet = inputs.tariff_sheet.where(F.col("period").isin(list(periods)))
+    inputs = inputs.with_table("tariff_sheet", corrected)
+    changed = changed_sheets(sheet, inputs.tariff_sheet.where(F.col("period").isin(list(periods))))
+    first = read_charges(spark, out_dir, periods)
+    if not changed:
+        return account_changes(first, first)
+    second = os.path.join(out_dir, "corrected")
+    close_run(spark, inputs, changed, second, "corrected sheet", rules, no_fallback_devices)
+    return account_changes(first.where(F.col("period").isin(changed)), read_charges(spark, second, changed))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "csv", headers: dict | None = None) -> None:
+def write_report(df: DataFrame, path: str, fmt: str = "csv", headers: dict | None = None,
+                 more: bool = False) -> None:
     """Write a report partitioned by period, keeping the row order within each period.
 
     ``headers`` optionally renames columns for the readers of the report.  CSV output
@@ -13,12 +14,12 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", headers: dict | Non
     partition column first keeps each period's rows in order in its own output.
 
     A report folder is written once: ``path`` must be new, so no row of an earlier report
-    can remain in it.
+    can remain in it.  With ``more`` the folder can hold other periods of the same report.
     """
     out = df
     if headers:
         out = out.withColumnsRenamed(headers)
-    writer = out.write.partitionBy("period")
+    writer = out.write.mode("append" if more else "error").partitionBy("period")
     if fmt == "csv":
         (
             writer.option("header", True)

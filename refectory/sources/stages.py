@@ -51,7 +51,7 @@ def stored_periods(spark: SparkSession, path: str) -> set[dt.date]:
 
 def _read_version(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     schema = StructType.fromJson(json.loads(read_text(spark, os.path.join(folder, SCHEMA))))
-    rows = spark.read.schema(schema).parquet(folder)
+    rows = spark.read.schema(schema).parquet(folder).select(*schema.names)
     own = F.col("period").isin([dt.date.fromisoformat(n) for n in names if n != NO_PERIOD])
     return rows.where(own | F.col("period").isNull() if NO_PERIOD in names else own)
 

@@ -51,3 +51,8 @@ def test_broadcast_only_within_bound(spark, sf0001):
     people = Inputs(spark, sf0001).people
     assert "ResolvedHint" in bounded_broadcast(people, 10**6)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in bounded_broadcast(people, 5)._jdf.queryExecution().analyzed().toString()
+
+
+def test_repeat_audit_has_no_window_over_an_identity(run):
+    p = plan(analytics.repeat_swipes(run.rated()))
+    assert "Window" not in p and "LeftAnti" in p

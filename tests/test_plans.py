@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refectory.functions.periods import month_range
-from refectory.plans import close, log_store
+from refectory.plans import close, log_store, rebill
 from refectory.plans.billing import BillingRun
 from refectory.sources import log_lines
 from refectory.sources.files import read_text
@@ -159,15 +159,88 @@ def test_export_lines(spark):
     assert q == [(len(good) + i + 1, reason) for i, (_, reason) in enumerate(bad)]
 
 
-def test_merge_is_idempotent(spark, sf0001, out_dir):
+def test_merge_rewrites_only_ranges_with_changes(spark, sf0001, out_dir):
     inputs = Inputs(spark, sf0001)
-    parsed, _ = log_lines.parse_export_lines(inputs.log_export)
-    merged = log_store.merge_log(inputs.access_log, parsed)
-    log_store.store_merged_log(merged, out_dir + "/m1")
-    m1 = spark.read.parquet(out_dir + "/m1")
-    m2 = log_store.merge_log(m1, parsed)
-    assert rows(m2) == rows(m1)
-    assert m1.count() == m1.select("id").distinct().count()
+    log_store.store_log(inputs.access_log, out_dir, range_ids=500)
+    before, old = log_store.range_versions(spark, out_dir), log_store.stored_log(spark, out_dir)
+    assert len(before) > 10
+    ids = [r["id"] for r in old.orderBy("id").limit(3).collect()]
+    # An unchanged event, a changed one delivered twice, and a new one.
+    event = old.where(F.col("id").isin(ids))
+    number = F.when(F.col("id") == ids[1], 2).otherwise(1)
+    delivered = event.where(F.col("id") != ids[2]).select(
+        F.lit("a").alias("file_name"), F.explode(F.sequence(F.lit(1), number)).alias("line_no"), "*"
+    )
+    delivered = delivered.withColumn("pin", F.when(F.col("id") == ids[1], F.concat(F.lit("made up "), "line_no")).otherwise(F.col("pin")))
+    new = event.where(F.col("id") == ids[2]).select(F.lit("a").alias("file_name"), F.lit(9).alias("line_no"), "*").withColumn("id", F.lit(10**9))
+    changes = log_store.merge_delivery(spark, out_dir, delivered.unionByName(new), range_ids=500)
+    got = {r["after"]["id"]: (r["before"] and r["before"]["id"], r["after"]["pin"]) for r in changes.collect()}
+    assert set(got) == {ids[1], 10**9} and got[ids[1]] == (ids[1], "made up 2") and got[10**9][0] is None
+    after = log_store.range_versions(spark, out_dir)
+    assert {k for k in after if after[k] != before.get(k)} == {ids[1] // 500, 10**9 // 500}
+    merged = log_store.stored_log(spark, out_dir)
+    assert merged.count() == old.count() + 1 and merged.where("pin = 'made up 2'").count() == 1
+
+    assert log_store.merge_delivery(spark, out_dir, delivered.unionByName(new), range_ids=500).isEmpty()
+    assert log_store.range_versions(spark, out_dir) == after
+
+
+def test_late_rows_close_only_the_months_they_change(spark, sf0001, out_dir):
+    inputs = Inputs(spark, sf0001)
+    close.close_run(spark, inputs, MONTHS, out_dir, job="first")
+    before = {p: s["run"] for p, s in close.period_status(spark, out_dir).items()}
+    statements = rows(close.current_statement(spark, out_dir, [MONTHS[0], *MONTHS[2:]]))
+    log_store.store_log(inputs.access_log, out_dir + "/log")
+    reader = inputs.readers.first()
+    late = spark.createDataFrame(
+        [("late.csv", 1, 10**9, dt.datetime(2024, 2, 5, 12, 0), "1", "1", 1, "sn", reader["device_name"], reader["event_point_name"])],
+        "file_name string, line_no int, id long, time timestamp_ntz, pin string, card_no string, device_id int, device_sn string,"
+        " device_name string, event_point_name string",
+    )
+    changes = log_store.merge_delivery(spark, out_dir + "/log", late)
+    merged = inputs.with_table("access_log", log_store.stored_log(spark, out_dir + "/log"))
+    found = rebill.rebill_late_periods(spark, merged, changes, MONTHS, out_dir).collect()
+    assert [tuple(r) for r in found] == [(MONTHS[1], 1, 0)]
+    after = {p: s["run"] for p, s in close.period_status(spark, out_dir).items()}
+    assert [p for p in MONTHS if after[p] != before[p]] == [MONTHS[1]]
+    assert rows(close.current_statement(spark, out_dir, [MONTHS[0], *MONTHS[2:]])) == statements
+
+
+def test_corrected_sheet_is_billed_apart(spark, sf0001, out_dir):
+    inputs = Inputs(spark, sf0001)
+    close.close_run(spark, inputs, MONTHS[:3], out_dir, job="first")
+    before, statement = close.period_status(spark, out_dir), rows(close.current_statement(spark, out_dir, MONTHS[:3]))
+    assert rebill.rebill_corrected_sheet(spark, inputs, inputs.tariff_sheet, MONTHS[:3], out_dir).isEmpty()
+    # Every standard price of one month rises by 2.
+    dearer = F.when((F.col("period") == F.lit(MONTHS[1])) & F.col("price_raw").rlike("^[0-9]+$"), (F.col("price_raw").cast("int") + 2).cast("string"))
+    sheet = inputs.tariff_sheet.withColumn("price_raw", F.coalesce(dearer, "price_raw"))
+    got = rebill.rebill_corrected_sheet(spark, inputs, sheet, MONTHS[:3], out_dir).collect()
+    assert got and {r["period"] for r in got} == {MONTHS[1]}
+    assert all(r["change"] == r["new_amount"] - r["old_amount"] > 0 and r["change"] % 2 == 0 for r in got)
+    assert close.period_status(spark, out_dir) == before
+    assert rows(close.current_statement(spark, out_dir, MONTHS[:3])) == statement
+    assert set(close.period_status(spark, out_dir + "/corrected")) == {MONTHS[1]}
+
+
+def test_stopped_close_keeps_finished_months_and_stages(spark, sf0001, out_dir, monkeypatch):
+    inputs, write, stopped = Inputs(spark, sf0001), close.write_reports, []
+
+    def stop_at_second(*args):
+        if stopped:
+            raise RuntimeError("stopped for the test")
+        stopped.append(write(*args))
+
+    monkeypatch.setattr(close, "write_reports", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        close.close_run(spark, inputs, MONTHS[:3], out_dir, job="j", months_at_once=1)
+    first = close.period_status(spark, out_dir)
+    assert set(first) == set(MONTHS[:1])
+    monkeypatch.setattr(close, "write_reports", write)
+    # The stages are complete, so the log is not needed again.
+    resumed = inputs.with_table("access_log", inputs.access_log.limit(0))
+    got = rows(close.resume_close_periods(spark, resumed, MONTHS[:3], out_dir, job="j"))
+    assert close.period_status(spark, out_dir)[MONTHS[0]] == first[MONTHS[0]]
+    assert got == rows(close.close_periods(spark, inputs, MONTHS[:3], out_dir + "/fresh", job="x"))
 
 
 def test_markers_are_json(spark, sf0001, out_dir):

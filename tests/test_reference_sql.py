@@ -72,7 +72,6 @@ CASES = {
     "stage_log_by_period": log_store_sql.STAGE_LOG_BY_PERIOD_SQL,
     "ingest_log_export": log_store_sql.INGEST_LOG_EXPORT_SQL,
     "merge_log_delivery": log_store_sql.MERGE_LOG_DELIVERY_SQL,
-    "rebill_late_periods": log_store_sql.REBILL_LATE_PERIODS_SQL,
     "close_periods": billing_sql.BILLING_STATEMENT_SQL,
     "bill_from_stored_stages": billing_sql.BILLING_STATEMENT_SQL,
 }
