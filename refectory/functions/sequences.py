@@ -91,3 +91,29 @@ def running_max_before(df: DataFrame, order_col: str, value: str, block_size: in
     out = x.join(before, "_block", "left")
     best = F.greatest(F.col("_in_block"), F.col("_before"))
     return out.select(*[F.col(c) for c in df.columns], best.alias("max_before"))
+
+
+def nearest_values(df: DataFrame, order_col: str, value: str, block_size: int = 1 << 20) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest ``value`` that isn't NULL at or before, and at
+    or after, each row in the order of ``order_col``.
+
+    Blocks as in ``running_max_before``; values of other blocks come from a summary with one
+    row for each block.
+    """
+    x = df.withColumn("_block", F.floor(F.col(order_col) / block_size))
+    # Both directions look back: a frame that reaches forward to the end costs its square.
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("_block")
+    x = x.withColumn("_last", F.last(value, ignorenulls=True).over(w.orderBy(order_col).rowsBetween(*so_far)))
+    x = x.withColumn("_next", F.last(value, ignorenulls=True).over(w.orderBy(F.desc(order_col)).rowsBetween(*so_far)))
+    there = F.when(F.col(value).isNotNull(), F.col(order_col))
+    ends = x.groupBy("_block").agg(F.min_by(value, there).alias("_first_value"), F.max_by(value, there).alias("_last_value"))
+    others = (Window.unboundedPreceding, -1)
+    ends = ends.select(
+        "_block",
+        F.last("_last_value", ignorenulls=True).over(Window.orderBy("_block").rowsBetween(*others)).alias("_earlier"),
+        F.last("_first_value", ignorenulls=True).over(Window.orderBy(F.desc("_block")).rowsBetween(*others)).alias("_later"),
+    )
+    return x.join(ends, "_block").select(
+        *df.columns, F.coalesce("_last", "_earlier").alias("before"), F.coalesce("_next", "_later").alias("after")
+    )

@@ -8,13 +8,14 @@ a fresh run folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refectory.functions.periods import month_range
-from refectory.operators import analytics, logs, people, rating, reports, tariff_audit, usage
-from refectory.plans import close, log_store, rebill
+from refectory.operators import analytics, logs, outcomes, people, rating, repairs, reports, tariff_audit, usage
+from refectory.plans import close, ledger, log_store, rebill, release
 from refectory.plans.billing import BillingRun
 from refectory.session import checkpoint_root, new_work_dir
 from refectory.sources import log_lines
@@ -407,13 +408,59 @@ def merge_log_delivery(spark: SparkSession, base: str) -> DataFrame:
     return delivered_log(spark, base, new_work_dir(spark, "merge_log_delivery"))[0].access_log
 
 
-def late_billing_corrections(spark: SparkSession, base: str) -> DataFrame:
-    """What a late log delivery adds to or takes from the bills of each month.  Only months
+def delivery_corrections(spark: SparkSession, base: str, work: str):
+    """(charges as billed, bill lines that the re-export delivery adds or takes).  Only months
     whose swipes changed are billed again."""
-    work = new_work_dir(spark, "late_billing_corrections")
     issued = billing_run(spark, base, "issued", store=["tariffs", "charges"])
     inputs, changes = delivered_log(spark, base, work)
     changed = [r["period"] for r in rebill.swipe_changes(changes, inputs.readers, issued.periods).select("period").collect()]
     old = issued.charges().where(F.col("period").isin(changed))
     new = BillingRun(spark, inputs, changed, f"{work}/corrected", store=["tariffs", "charges"]).charges() if changed else old
-    return written_report(spark, "late_billing_corrections", reports.billing_corrections(old, new))
+    return issued.charges(), reports.billing_corrections(old, new)
+
+
+def late_billing_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """What a late log delivery adds to or takes from the bills of each month."""
+    work = new_work_dir(spark, "late_billing_corrections")
+    return written_report(spark, "late_billing_corrections", delivery_corrections(spark, base, work)[1])
+
+
+def issue_bills(spark: SparkSession, base: str) -> DataFrame:
+    """Numbered bills, then numbered corrections after the late log delivery."""
+    work = new_work_dir(spark, "issue_bills")
+    charges, corrections = delivery_corrections(spark, base, work)
+    ledger.issue(spark, f"{work}/ledger", "bills", "bill", charges)
+    amounts = corrections.select("period", "account", F.col("correction").alias("amount"))
+    return ledger.issue(spark, f"{work}/ledger", "late delivery", "correction", amounts)
+
+
+def swipe_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each event at a dining reader was charged and, if not, why."""
+    run = billing_run(spark, base, "swipe_outcomes", store=["tariffs", "swipes", "rated", "charges"])
+    inputs = run.inputs
+    return outcomes.swipe_outcomes(inputs.access_log, inputs.readers, inputs.people, run.swipes(), run.tariffs(),
+                                   run.store_rated(), run.charges(), run.periods)
+
+
+def missed_meal_windows(spark: SparkSession, base: str) -> DataFrame:
+    """By how many minutes unpriced swipes miss the nearest meal."""
+    run = billing_run(spark, base, "missed_meal_windows", store=["tariffs", "rated"])
+    return outcomes.missed_meal_windows(run.store_rated(), run.tariffs(), run.charges())
+
+
+def recover_untimed_swipes(spark: SparkSession, base: str) -> DataFrame:
+    """Bill lines that swipes without a usable time would have brought."""
+    work = new_work_dir(spark, "recover_untimed_swipes")
+    run = billing_run(spark, base, "timed", store=["tariffs", "charges"])
+    log = run.inputs.access_log.dropDuplicates(["id"])
+    repairs.repaired_times(log, run.periods).write.parquet(f"{work}/times")
+    repaired = repairs.with_repaired_times(log, spark.read.parquet(f"{work}/times"))
+    again = BillingRun(spark, run.inputs.with_table("access_log", repaired), run.periods, f"{work}/again", store=["tariffs", "charges"])
+    return reports.billing_corrections(run.charges(), again.charges())
+
+
+def release_log_copy(spark: SparkSession, base: str, secret: str | None = None) -> DataFrame:
+    """The log without personal data, beside a copy of the card holders.  Pass the same secret
+    to get the same pseudonyms again; without one they can't be linked to other copies."""
+    inputs = Inputs(spark, base)
+    return release.release_copies(spark, inputs.access_log, inputs.people, secret or token_hex(32), new_work_dir(spark, "release"))

@@ -16,6 +16,8 @@ from refectory.operators.swipes import SWIPE_COLUMNS
 from refectory.rules import DEFAULT_RULES, BillingRules
 
 PERSON_COLUMNS = ["user_id", "first_name", "last_name", "account", "plan", "diet", "category"]
+# When a person got and gave away their badge and card.
+HOLDING_COLUMNS = ["badge_from", "badge_to", "card_from", "card_to"]
 TARIFF_ATTRIBUTES = [
     "meal", "price", "veg_price", "special_price", "income", "repeatable", "charge_youth",
 ]
@@ -37,6 +39,14 @@ def _keyed(df: DataFrame, first: str, second: str) -> DataFrame:
     return df.select("*", F.explode(keys).alias("_k")).select("*", "_k._kind", "_k._key").drop("_k")
 
 
+def _held(key: str) -> Column:
+    """Whether the person held their ``key`` (badge or card) at the minute of the swipe."""
+    day = F.make_timestamp_ntz(F.year("period"), F.month("period"), F.col("day"), F.lit(0), F.lit(0), F.lit(0))
+    at = day + F.make_dt_interval(mins=F.col("minute"))
+    start, end = F.col(f"{key}_from"), F.col(f"{key}_to")
+    return F.coalesce(at >= start, F.lit(True)) & F.coalesce(at < end, F.lit(True))
+
+
 def resolve_people(swipes: DataFrame, people: DataFrame, how: str = "left",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Pair each swipe with every card holder whose badge or card it shows.
@@ -53,11 +63,19 @@ def resolve_people(swipes: DataFrame, people: DataFrame, how: str = "left",
     too.  The swipes are read once; the card holders are broadcast when a count
     proves them small, and otherwise both sides shuffle on the key, where adaptive
     execution splits a hot key such as a shared guest pass.
+
+    ``people`` can say when each person held their badge and card, in ``HOLDING_COLUMNS``
+    (NULL: no limit).  With ``how='inner'`` a swipe then finds only those who held its badge
+    or card at that minute.
     """
+    dated = set(HOLDING_COLUMNS) <= set(people.columns)
+    if dated and how != "inner":
+        raise ValueError("holding times need how='inner'")
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     ppl = people.select("badge", "card", *PERSON_COLUMNS)
-    holders = bounded_broadcast(_keyed(ppl, "badge", "card").where(F.col("_key").isNotNull()), 2 * max_broadcast_rows)
+    held = people.select(*ppl.columns, *HOLDING_COLUMNS) if dated else ppl
+    holders = bounded_broadcast(_keyed(held, "badge", "card").where(F.col("_key").isNotNull()), 2 * max_broadcast_rows)
     s = swipes
     if how == "left":
         cards = bounded_broadcast(
@@ -68,7 +86,11 @@ def resolve_people(swipes: DataFrame, people: DataFrame, how: str = "left",
         s = s.join(cards, "card_no", "left").select(*swipes.columns, "_card_known")
     joined = _keyed(s, "pin", "card_no").join(holders, ["_kind", "_key"], "left")
     matched = F.col("user_id").isNotNull()
-    first_find = (F.col("_kind") == "b") | ~true_only(F.col("pin") == F.col("badge"))
+    by_badge = F.col("pin") == F.col("badge")
+    if dated:
+        by_badge = by_badge & _held("badge")
+        matched = matched & ((F.col("_kind") == "b") & _held("badge") | (F.col("_kind") == "c") & _held("card"))
+    first_find = (F.col("_kind") == "b") | ~true_only(by_badge)
     keep = matched & first_find
     if how == "left":
         keep = keep | (~matched & (F.col("_kind") == "b") & F.col("_card_known").isNull())

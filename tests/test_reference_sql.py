@@ -9,7 +9,7 @@ import os
 import pytest
 
 from refectory import jobs
-from refectory.operators import analytics_sql, billing_sql, logs_sql, people_sql, tariff_audit_sql, usage_sql
+from refectory.operators import analytics_sql, billing_sql, logs_sql, outcomes_sql, people_sql, tariff_audit_sql, usage_sql
 from refectory.plans import log_store_sql
 from tests.compare import assert_same_bag
 from tests.conftest import data_dir, duck_for
@@ -32,6 +32,9 @@ CASES = {
     "cost_centre_totals": billing_sql.COST_CENTRE_TOTALS_SQL,
     "billing_identity_impact": billing_sql.BILLING_IDENTITY_IMPACT_SQL,
     "late_billing_corrections": log_store_sql.LATE_BILLING_CORRECTIONS_SQL,
+    "swipe_outcomes": outcomes_sql.SWIPE_OUTCOMES_SQL,
+    "missed_meal_windows": outcomes_sql.MISSED_MEAL_WINDOWS_SQL,
+    "recover_untimed_swipes": outcomes_sql.RECOVER_UNTIMED_SWIPES_SQL,
     "resolve_people": billing_sql.RESOLVE_PEOPLE_SQL,
     "match_tariffs": billing_sql.MATCH_TARIFFS_SQL,
     "daily_attendance": analytics_sql.DAILY_ATTENDANCE_SQL,
@@ -81,6 +84,7 @@ ODD_CASES = [
     "meal_totals", "account_totals", "reader_usage", "unknown_cards", "resolve_people", "log_quality",
     "duplicate_log_ids", "passback_alerts", "swipe_sessions", "people_quality", "merge_log_delivery",
     "account_cost_centres", "group_roster", "cost_centre_totals", "billing_identity_impact",
+    "swipe_outcomes", "missed_meal_windows",
 ]
 
 
