@@ -45,12 +45,12 @@ _MARKS = string.punctuation + "«»‹›„“”‚‘’¿¡…–—"
 _FACTORS = scramble(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def plain_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, offsets) of the shingles of each text's plain words."""
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, offsets) of each text's plain words."""
     words = split_words(texts)
     words.distinct = [w.lower().strip(_MARKS) for w in words.distinct]
     words = words.keep(np.array([w != "" for w in words.distinct], bool))
-    return text_shingles(words.hashes(), words.offsets, SHINGLE_WORDS)
+    return words.hashes(), words.offsets
 
 
 def size_class(shingles: int) -> int:
@@ -95,10 +95,12 @@ class ItemIndex:
     share: float
     short: tuple[np.ndarray, np.ndarray]  # item numbers, shingles
     signatures: dict[int, tuple[np.ndarray, np.ndarray]]  # class: (item numbers, values by permutation)
+    sequences: dict[int, tuple[np.ndarray, np.ndarray]]  # number of words: (item numbers, hashes)
 
     @classmethod
     def build(cls, ids: list, texts: list[str | None], share: float) -> ItemIndex:
-        hashes, offsets = plain_shingles(pa.array(texts, pa.string()))
+        words, ends = plain_words(pa.array(texts, pa.string()))
+        hashes, offsets = text_shingles(words, ends, SHINGLE_WORDS)
         shingles = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         classes: dict[int, list[int]] = {}
         for i, s in enumerate(shingles):
@@ -108,7 +110,11 @@ class ItemIndex:
             k: (np.array(own), np.array([[(shingles[i] * f).min() for i in own] for f in _FACTORS], np.uint64))
             for k, own in classes.items()
         }
-        return cls(ids, shingles, share, telling_shingles(shingles, share), signatures)
+        sequences = {}
+        for width in range(1, SHINGLE_WORDS):
+            if len(own := np.flatnonzero(np.diff(ends) == width)):
+                sequences[width] = own, np.concatenate([text_shingles(words[ends[i] : ends[i + 1]], np.array([0, width]), width)[0] for i in own])
+        return cls(ids, shingles, share, telling_shingles(shingles, share), signatures, sequences)
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
         """(text, item) wherever a text holds a listed shingle of a short item, or a window of
@@ -140,10 +146,16 @@ class ItemIndex:
                     found.update((int(text[hit]), int(i)) for i in items[same])
         return found
 
-    def contained(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
-        """(text, item, exact share of the item's shingles in the text), from
-        ``share`` on."""
-        result = []
+    def contained(self, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, float]]:
+        """(text, item, exact share of the item's shingles in the text), from ``share`` on.
+        Items too short for a shingle have to be in the text as they are."""
+        whole = set()
+        for width, (items, values) in self.sequences.items():
+            hashes, offsets = text_shingles(words, ends, width)
+            for place, same in matches(hashes, values):
+                whole.update((int(np.searchsorted(offsets, place, "right")) - 1, int(i)) for i in items[same])
+        hashes, offsets = text_shingles(words, ends, SHINGLE_WORDS)
+        result = [(text, item, 1.0) for text, item in sorted(whole)]
         for text, item in sorted(self.candidates(hashes, offsets)):
             own = self.shingles[item]
             part = float(np.isin(own, hashes[offsets[text] : offsets[text + 1]]).mean())
@@ -158,8 +170,8 @@ def contaminated(
     """doc_id, item_id and containment for each document of ``docs`` (doc_id, text) that
     holds at least ``share`` of the shingles of an item of ``benchmark`` (item_id, text).
 
-    Items of under five words have no shingles and are found nowhere.  The items are held
-    by every task, in blocks of about ``block_bytes`` of text; a benchmark above that size
+    Items of under five words have no shingles and are looked up as whole word sequences;
+    items without a word are found nowhere.  The items are held by every task, in blocks of about ``block_bytes`` of text; a benchmark above that size
     is searched block by block, each against all documents.
     """
     items = benchmark.select("item_id", "text")
@@ -173,7 +185,7 @@ def contaminated(
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (part for batch in batches for part in slices(batch)):
-                found = index.value.contained(*plain_shingles(batch["text"]))
+                found = index.value.contained(*plain_words(batch["text"]))
                 text, item, part = zip(*found, strict=True) if found else ((), (), ())
                 ids = pa.array([index.value.ids[i] for i in item], own.schema.field("item_id").type)
                 rows = batch["doc_id"].take(pa.array(text, pa.int64()))

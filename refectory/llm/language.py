@@ -27,6 +27,8 @@ TRAINING_TEXTS = 1_500
 WORDS_KEPT = 30_000
 GRAMS_KEPT = 30_000
 LONGEST_GRAM = 4
+# Rows of one language are ranked in so many parts.
+PARTS = 64
 
 _MARKS = string.punctuation + string.digits + "«»‹›„“”‚‘’¿¡…–—"
 
@@ -96,6 +98,15 @@ def _log_frequencies(counts: list[dict[str, int]]) -> dict[str, np.ndarray]:
     return {k: np.log((np.array([c.get(k, 0) for c in counts]) + 1) / totals) for k in keys}
 
 
+def _first_of_each(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
+    """The first ``count`` rows of each ``group``.  Parts of a group are cut first, so that no
+    task orders a whole one."""
+    for keys in ([group, "_part"], [group]):
+        rows = rows if "_part" in rows.columns else rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS)))
+        rows = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_rank") <= count)
+    return rows.drop("_part", "_rank")
+
+
 def learn_languages(labelled: DataFrame, key: str = "doc_id", texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit a model on ``labelled`` (``key``, text, lang); NULL labels and texts are left out.
 
@@ -103,16 +114,14 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", texts: int = TRAIN
     counts their words; the driver gets the most frequent ``WORDS_KEPT`` of each language.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(key), key))
-    chosen = rows.select(key, "lang", rank.alias("n")).where(F.col("n") <= texts).select(key).distinct()
+    chosen = _first_of_each(rows.select(key, "lang"), "lang", [F.xxhash64(key), key], texts).select(key).distinct()
     counts = (
         rows.join(chosen, key, "left_semi")
         .select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    kept = counts.withColumn("n", order).where(F.col("n") <= WORDS_KEPT).collect()
+    kept = _first_of_each(counts, "lang", [F.desc("count"), "word"], WORDS_KEPT).collect()
     languages = sorted({r["lang"] for r in kept})
     by_word: list[dict[str, int]] = [{} for _ in languages]
     by_gram: list[list[dict[str, int]]] = [[{} for _ in languages] for _ in range(LONGEST_GRAM)]

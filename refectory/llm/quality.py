@@ -58,10 +58,8 @@ def with_counts(docs: DataFrame) -> DataFrame:
     word), ``n_dup_lines`` (of them, equal to an earlier one), ``n_repeat_words`` (words in
     5-word windows that the text holds at least twice) and ``word_hashes``.
 
-    Windows are compared through sorted 64-bit keys: a hash of the window with the
-    window's position in the low bits, so that one sort finds all repeats and where they
-    are.  The position takes as many bits as it needs, which leaves 49 hash bits for a
-    text of 20,000 words.
+    Windows are compared through their 64-bit hashes, sorted with the places of the windows,
+    so that one sort finds all repeats and where they are.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "")
@@ -76,7 +74,6 @@ def with_counts(docs: DataFrame) -> DataFrame:
             "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "word_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
-            "_bits": F.length(F.bin(F.size("_words").cast("long"))),
         }
     ).drop("_words", "_lines")
     at = lambda i: F.get(F.col("word_hashes"), i)
@@ -86,14 +83,11 @@ def with_counts(docs: DataFrame) -> DataFrame:
     step = step.withColumn("_windows", F.when(F.col("n_words") > WINDOW, windows))
     # Most texts repeat no window; a set of hashes shows that without sorting.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    low = F.expr("shiftleft(1L, _bits) - 1")
-    keys = F.transform("_windows", lambda h, i: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
+    keys = F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
     step = step.withColumn("_keys", F.when(repeats, F.sort_array(keys))).drop("_windows")
-    same = lambda a, b: F.call_function("shiftright", a, F.col("_bits")) == F.call_function("shiftright", b, F.col("_bits"))
-    repeated = F.filter(
-        "_keys", lambda k, i: same(k, F.get(F.col("_keys"), i + 1)) | ((i > 0) & same(k, F.get(F.col("_keys"), i - 1)))
-    )
-    step = step.withColumn("_starts", F.sort_array(F.transform(repeated, lambda k: k.bitwiseAND(low)))).drop("_keys", "_bits")
+    hash_at = lambda i: F.get(F.col("_keys"), i)["hash"]
+    repeated = F.filter("_keys", lambda k, i: (k["hash"] == hash_at(i + 1)) | ((i > 0) & (k["hash"] == hash_at(i - 1))))
+    step = step.withColumn("_starts", F.sort_array(F.transform(repeated, lambda k: k["place"].cast("long")))).drop("_keys")
     # A window adds the words up to the next repeated window's start, five at most.
     added = F.transform(
         "_starts", lambda s, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(F.get(F.col("_starts"), i + 1) - s, F.lit(WINDOW)))

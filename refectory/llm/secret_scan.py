@@ -31,7 +31,16 @@ SHAPES = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{
 MIN_ASSIGNED = 6
 KINDS = [*SHAPES, "random"]
 
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+_RUN = "[A-Za-z0-9+/_-]"
+CANDIDATE = f"{_RUN}{{20,}}"
+# Long runs outside assignments: an assignment is matched as a whole, and a run that ends in
+# the name of one doesn't count.
+_APART = (
+    rf"""{ASSIGNMENT}|(?<!{_RUN}){CANDIDATE}+(?!(?<=password|passwd|secret|token|apikey|api_key)"""
+    rf"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED}}})"""
+)
+# Spans are put together in parts of so many.
+PART = 256
 FALSE_SHARE = 0.01
 # 0.1% of random strings exceed this value (chi-squared, 3 degrees of freedom).
 BATTERY_LIMIT = 16.27
@@ -56,17 +65,28 @@ _SPANS = "array<struct<start:bigint,stop:bigint,match:string>>"
 
 def spans_of(matches: Column, gaps: Column) -> Column:
     """(start, stop, match) of each match, in code points, from all matches of a pattern
-    and the texts between them."""
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("found"))
+    and the texts between them.
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    Adding to an array copies it, so the spans are gathered in parts, and the parts in an
+    array of their own.
+    """
+
+    def state(at: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), found.alias("found"))
+
+    def add(so_far: Column, pair: Column) -> Column:
+        start = so_far["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), stop.alias("stop"), pair["match"].alias("match"))
-        return F.struct(stop.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return state(stop, F.concat(so_far["found"], F.array(span)))
+
+    def add_part(so_far: Column, part: Column) -> Column:
+        spans = F.aggregate(part, state(so_far["at"], F.array().cast(_SPANS)), add)
+        return _let(spans, lambda own: state(own["at"], F.concat(so_far["found"], F.array(own["found"]))))
 
     pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.aggregate(pairs, begin, add, lambda state: state["found"])
+    parts = _let(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(PART)), lambda i: F.slice(p, i, PART)))
+    return F.flatten(F.aggregate(parts, state(F.lit(0).cast("long"), F.array().cast(f"array<{_SPANS}>")), add_part)["found"])
 
 
 def find_all(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -154,12 +174,13 @@ def find_secrets(spark: SparkSession, docs: DataFrame, key: str = "doc_id") -> D
     listed again.
     """
     rows = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
-    rows = find_all(rows, SHAPES | {"candidates": CANDIDATE})
+    rows = find_all(rows, SHAPES | {"candidates": _APART})
     # The value's length is judged after matching: a short one still ends its match.
     assigned = F.filter("assign", lambda s: F.length(F.regexp_extract(s["match"], ASSIGNMENT, 2)) >= MIN_ASSIGNED)
     known = F.concat(_of_kind(assigned, "assign"), _of_kind(F.col("access"), "access"), _of_kind(F.col("hex"), "hex"))
     rows = rows.select(key, known.alias("known"), "candidates")
-    apart = lambda c: ~F.exists("known", lambda s: (s["start"] < c["stop"]) & (c["start"] < s["stop"]))
+    # The other shapes use the characters of a run only, so they lie within one.
+    apart = lambda c: c["match"].rlike(rf"\A{CANDIDATE}\z") & ~c["match"].rlike(f"{SHAPES['access']}|{SHAPES['hex']}")
     rows = rows.withColumn("candidates", F.transform(F.filter("candidates", apart), _judged))
     rows = stored(spark, rows, "secret-candidates")
     limits = false_discovery_limits(rows)
