@@ -44,7 +44,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the multi-line passages that earlier documents hold; documents of
     which nothing is left go."""
-    shorter = remove_repeated_chunks(docs).where("n_removed = 0 OR text != ''")
+    # The counts of the removal have names that columns of the documents can have too.
+    own = {c: f"_document_{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    shorter = remove_repeated_chunks(docs.withColumnsRenamed(own)).where("n_removed = 0 OR text != ''")
+    shorter = shorter.drop("n_lines", "n_removed").withColumnsRenamed({new: old for old, new in own.items()})
     return shorter.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
