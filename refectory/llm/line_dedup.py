@@ -5,8 +5,8 @@ doc_id and then by place.  So a line goes if it and a neighbour occurred togethe
 whatever surrounds them; the first occurrence stays.  Blank lines count as part of the line
 before them.
 
-Each text is cut into chunks at lines chosen by their own hash, so lines added or removed
-elsewhere don't shift the borders.  Neighbouring chunks share the line at their border, and
+Each text is cut into chunks where a rolling hash over the hashes of the last few lines says
+so, and lines added or removed elsewhere don't shift these borders.  Neighbouring chunks share the line at their border, and
 every pair of adjacent lines is in exactly one chunk.  Equal chunks are found first; then
 the pairs of each chunk's first occurrence are compared, which finds the rest of a passage
 that begins or ends inside a chunk.  Texts are compared by their SHA-256.
@@ -14,6 +14,8 @@ that begins or ends inside a chunk.  Texts are compared by their SHA-256.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from refectory.llm.text_sql import trimmed
 
 # One line in so many is a border.
 CHUNK_LINES = 4
+# Lines that the rolling hash covers, and the factor by which it weighs a line more than the next.
+WINDOW_LINES = 3
+ROLLING_BASE = 31
 
 
 def _digest(text: Column) -> Column:
@@ -39,15 +44,22 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines"))
     numbered = F.transform("lines", lambda line, i: F.when(trimmed(line) != "", i))
     rows = rows.withColumn("at", F.array_compact(numbered))
+    # Line hashes of 31 bits, so that the weighted sums stay within a long.
+    line_hash = lambda i: F.pmod(F.xxhash64(F.get(F.col("lines"), i)), F.lit(2**31))
+    rows = rows.withColumn("hashes", F.transform("at", line_hash))
     at = lambda k: F.get(F.col("at"), k)
 
+    def rolling_hash(k: Column) -> Column:
+        before = (F.coalesce(F.get(F.col("hashes"), k - j), F.lit(0)) * ROLLING_BASE**j for j in range(WINDOW_LINES))
+        return reduce(Column.__add__, before)
+
     def pair(i: Column, k: Column) -> Column:
         both = F.array_join(F.slice("lines", i + 1, at(k + 1) - i + 1), "\n")
         return F.struct(
             _digest(both).alias("digest"),
             F.when(k == 0, F.lit(0)).otherwise(i).alias("start"),
             F.coalesce(at(k + 2), F.size("lines")).alias("stop"),
-            ((k == 0) | (F.pmod(F.xxhash64(F.get(F.col("lines"), i)), F.lit(CHUNK_LINES)) == 0)).alias("border"),
+            ((k == 0) | (F.pmod(rolling_hash(k), F.lit(CHUNK_LINES)) == 0)).alias("border"),
         )
 
     but_last = F.slice("at", F.lit(1), F.greatest(F.size("at") - 1, F.lit(0)))
