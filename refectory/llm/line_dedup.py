@@ -9,7 +9,8 @@ Each text is cut into chunks where a rolling hash over the hashes of the last fe
 so, and lines added or removed elsewhere don't shift these borders.  Neighbouring chunks share the line at their border, and
 every pair of adjacent lines is in exactly one chunk.  Equal chunks are found first; then
 the pairs of each chunk's first occurrence are compared, which finds the rest of a passage
-that begins or ends inside a chunk.  Texts are compared by their SHA-256.
+that begins or ends inside a chunk.  SHA-256 finds equal passages, and a passage is removed
+only where its bytes equal those of the first occurrence.
 """
 
 from __future__ import annotations
@@ -33,12 +34,17 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _passage(lines: Column, head: Column, tail: Column) -> Column:
+    return F.array_join(F.slice(lines, head + 1, tail - head + 1), "\n")
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, version (a hash of the text), start, stop (line numbers from 0), digest and
-    pairs (digest, start and stop of each two adjacent lines) for each chunk.
+    """doc_id, version (a hash of the text), digest, start, stop, head, tail (line numbers from
+    0) and pairs (the same but for doc_id and version, for each two adjacent lines) of each chunk.
 
     Lines without a word belong to the line before them, at the start of a text to the first
-    one with a word.  They are compared only between two lines, not after the last.
+    one with a word.  They are compared only between two lines, not after the last: a passage
+    covers the lines from start up to stop, and its text is that of the lines head to tail.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines"))
@@ -54,11 +60,12 @@ def line_chunks(docs: DataFrame) -> DataFrame:
         return reduce(Column.__add__, before)
 
     def pair(i: Column, k: Column) -> Column:
-        both = F.array_join(F.slice("lines", i + 1, at(k + 1) - i + 1), "\n")
         return F.struct(
-            _digest(both).alias("digest"),
+            _digest(_passage(F.col("lines"), i, at(k + 1))).alias("digest"),
             F.when(k == 0, F.lit(0)).otherwise(i).alias("start"),
             F.coalesce(at(k + 2), F.size("lines")).alias("stop"),
+            i.alias("head"),
+            at(k + 1).alias("tail"),
             ((k == 0) | (F.pmod(rolling_hash(k), F.lit(CHUNK_LINES)) == 0)).alias("border"),
         )
 
@@ -73,40 +80,67 @@ def line_chunks(docs: DataFrame) -> DataFrame:
         "version",
         F.get(F.col("pairs.start"), F.lit(0)).alias("start"),
         F.element_at(F.col("pairs.stop"), -1).alias("stop"),
+        F.get(F.col("pairs.head"), F.lit(0)).alias("head"),
+        F.element_at(F.col("pairs.tail"), -1).alias("tail"),
         _digest(F.array_join(F.transform("pairs.digest", lambda d: F.hex(d)), "")).alias("digest"),
         F.transform("pairs", lambda p: p.dropFields("border")).alias("pairs"),
     )
 
 
-def _later(places: DataFrame, firsts: DataFrame) -> DataFrame:
-    """doc_id, version, start and stop of the ``places`` that repeat one of ``firsts``
-    (digest, first and ``until``, where the first two lines of that occurrence end).  Lines
-    that a place shares with these two stay: of a line repeated many times, two are left."""
-    found = places.join(firsts, "digest").where(~F.struct("doc_id", "start", "version").eqNullSafe(F.col("first")))
-    within = F.struct("doc_id", "version").eqNullSafe(F.struct("first.doc_id", "first.version"))
-    start = F.when(within, F.greatest("start", "until")).otherwise(F.col("start"))
-    return found.select("doc_id", "version", start.alias("start"), "stop")
+def _with_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``docs`` with ``_passages``, the structs of ``passages`` (doc_id, version, passage) that
+    belong to each text; NULL where there are none."""
+    of_text = passages.groupBy(F.col("doc_id").alias("_lines_id"), F.col("version").alias("_lines_version"))
+    same = F.col("doc_id").eqNullSafe(F.col("_lines_id")) & (F.xxhash64("text") == F.col("_lines_version"))
+    joined = docs.join(of_text.agg(F.collect_set("passage").alias("_passages")), same, "left")
+    return joined.drop("_lines_id", "_lines_version")
+
+
+def _first_occurrences(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
+    """digest, first (doc_id, start and version), ``until`` (where its first two lines end) and
+    ``original`` (its text) of the chunks and pairs of lines that occur more than once."""
+    place = ["doc_id", "start", "version"]
+    chunks = distinct.where("n > 1").select(
+        "digest",
+        *[f"first.{c}" for c in place],
+        F.get(F.col("first.pairs.stop"), F.lit(0)).alias("until"),
+        F.get(F.col("first.pairs.head"), F.lit(0)).alias("head"),
+        F.element_at(F.col("first.pairs.tail"), -1).alias("tail"),
+    )
+    first = F.min(F.struct(*place, F.col("stop").alias("until"), "head", "tail")).alias("first")
+    common = pairs.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first.*")
+    firsts = chunks.unionByName(common)
+    placed = firsts.select("doc_id", "version", F.struct("digest", F.struct(*place).alias("first"), "until", "head", "tail").alias("passage"))
+
+    def with_text(lines: Column) -> Column:
+        text = lambda p: _passage(lines, p["head"], p["tail"])
+        return F.transform("_passages", lambda p: F.struct(p["digest"], p["first"], p["until"], text(p).alias("original")))
+
+    # The array of one element keeps a text from being split anew for each passage.
+    found = F.flatten(F.transform(F.array(F.split("text", "\n")), with_text))
+    # Rows that repeat both doc_id and text give the same passages.
+    return _with_passages(docs.select("doc_id", "text"), placed).select(F.inline(found)).dropDuplicates(["digest"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, version and ``removed`` (start and stop of ranges of lines, which may overlap)
-    of the texts that repeat passages seen earlier.
+    """doc_id, version and passage (start, stop, head, tail and ``original``, the text to be
+    compared with) for each passage seen earlier.  Passages may overlap.
 
     Equal chunks and pairs are aggregated before the shuffle, and their occurrences are found
     again in a join that adaptive execution can split, so a passage that a third of all
-    documents share stays out of any single task.
+    documents share stays out of any single task.  Lines that a place shares with the first
+    two of the first occurrence stay: of a line repeated many times, two are left.
     """
     chunks = line_chunks(docs)
     first = F.min(F.struct("doc_id", "start", "version", "pairs")).alias("first")
     distinct = stored(docs.sparkSession, chunks.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")), "line-chunks")
-    place = F.struct("first.doc_id", "first.start", "first.version").alias("first")
-    repeated = distinct.where("n > 1").select("digest", place, F.get(F.col("first.pairs.stop"), F.lit(0)).alias("until"))
     pairs = distinct.select("first.doc_id", "first.version", F.inline("first.pairs"))
-    first = F.min(F.struct("doc_id", "start", "version", "stop")).alias("first")
-    common = pairs.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
-    common = common.select("digest", place, F.col("first.stop").alias("until"))
-    later = _later(chunks.drop("pairs"), repeated).unionByName(_later(pairs, common))
-    return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
+    firsts = _first_occurrences(docs, distinct, pairs)
+    found = chunks.drop("pairs").unionByName(pairs).join(firsts, "digest")
+    found = found.where(~F.struct("doc_id", "start", "version").eqNullSafe(F.col("first")))
+    within = F.struct("doc_id", "version").eqNullSafe(F.struct("first.doc_id", "first.version"))
+    start = F.when(within, F.greatest("start", "until")).otherwise(F.col("start"))
+    return found.select("doc_id", "version", F.struct(start.alias("start"), "stop", "head", "tail", "original").alias("passage"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -117,15 +151,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     which every line is removed becomes empty.  Rows that repeat both doc_id and text count
     as one document.
     """
-    repeats = repeated_passages(docs).select(
-        F.col("doc_id").alias("_lines_id"), F.col("version").alias("_lines_version"), F.col("removed").alias("_ranges")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_lines_id")) & (F.xxhash64("text") == F.col("_lines_version"))
+    found = _with_passages(docs.drop("n_lines", "n_removed"), repeated_passages(docs))
     lines = F.split("text", "\n")
-    gone = F.flatten(F.transform("_ranges", lambda r: F.sequence(r["start"], r["stop"] - 1)))
-    found = docs.drop("n_lines", "n_removed").join(repeats, same, "left")
-    found = found.withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
-    found = found.withColumn("_lines", F.when(F.col("_kept").isNotNull(), lines))
+    found = found.withColumn("_lines", F.when(F.col("_passages").isNotNull(), lines))
+    equal = F.filter("_passages", lambda p: _passage(F.col("_lines"), p["head"], p["tail"]) == p["original"])
+    gone = F.flatten(F.transform(equal, lambda p: F.sequence(p["start"], p["stop"] - 1)))
+    found = found.withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone))
     return found.withColumns(
         {
             "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
@@ -134,7 +165,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                 F.array_join(F.transform("_kept", lambda i: F.get(F.col("_lines"), i)), "\n")
             ),
         }
-    ).drop("_lines_id", "_lines_version", "_ranges", "_kept", "_lines")
+    ).drop("_passages", "_kept", "_lines")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
