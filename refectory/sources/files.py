@@ -51,8 +51,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))

@@ -50,6 +50,18 @@ def _order_key() -> F.Column:
     return F.struct(*parts)
 
 
+def unknown_swipes(swipes: DataFrame, people: DataFrame) -> DataFrame:
+    """Swipes that bill nobody, each once; a swipe with no time once, with period NULL."""
+    timed = swipes.where(F.col("day").isNotNull())
+    timeless = swipes.where(F.col("day").isNull()).drop("period").distinct().withColumn(
+        "period", F.lit(None).cast("date")
+    )
+    resolved = rating.resolve_people(timed.unionByName(timeless), people, "left")
+    return resolved.where(is_blank_name(F.col("first_name"), F.col("last_name"))).select(
+        "period", "day", "hm", "card_no", "device_name", "event_point_name"
+    )
+
+
 def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
     """(repeat charges, once-per-meal candidates, unknown cards) of one micro-batch.
 
@@ -66,16 +78,7 @@ def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
     rest = [c for c in STREAM_ROW_COLUMNS if c not in GROUP]
     cands = once.groupBy(*GROUP).agg(F.min(F.struct(_order_key().alias("k"), *rest)).alias("c"))
     cands = cands.select(*GROUP, "c.k", *[F.col(f"c.{c}").alias(c) for c in rest])
-    # Unknown cards: each swipe once; a swipe with no time once, with period NULL.
-    timed = swipes.where(F.col("day").isNotNull())
-    timeless = swipes.where(F.col("day").isNull()).drop("period").distinct().withColumn(
-        "period", F.lit(None).cast("date")
-    )
-    resolved = rating.resolve_people(timed.unionByName(timeless), static["people"], "left")
-    unknown = resolved.where(is_blank_name(F.col("first_name"), F.col("last_name"))).select(
-        "period", "day", "hm", "card_no", "device_name", "event_point_name"
-    )
-    return repeat, cands, unknown
+    return repeat, cands, unknown_swipes(swipes, static["people"])
 
 
 def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
@@ -106,6 +109,26 @@ def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
     run_available(q)
 
 
+def unknown_card_stream(stream: DataFrame, readers: DataFrame, people: DataFrame, periods, out_dir: str,
+                        horizon: str | None = None) -> None:
+    """Only the unknown cards of ``rating_stream``, without tariffs or rating, for alerts
+    while meals are served.  ``current_unknown_cards`` reads them."""
+    periods = normalize_periods(periods)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        unknown = unknown_swipes(extract_swipes(batch, readers, periods), people)
+        write_batch(unknown, os.path.join(out_dir, "unknown"), batch_id)
+
+    q = (
+        first_copies(stream, horizon)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(q)
+
+
 def current_charges(spark: SparkSession, out_dir: str) -> DataFrame:
     """Charges so far: every repeatable charge plus the best candidate of each
     once-per-meal group over all batches (with ``diet`` and ``category``)."""

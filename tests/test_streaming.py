@@ -85,6 +85,9 @@ def test_rating_stream_equals_batch(spark, sf0001, landed):
     # A swipe with no time belongs to every period in batch, and streams once.
     untimed = batch.where(F.col("day").isNull())
     assert unknown.where(F.col("period").isNull()).count() * len(PERIODS) == untimed.count()
+    alerts = tempfile.mkdtemp(prefix="refectory-alerts-")
+    rating_stream.unknown_card_stream(stream(spark, landed), run.inputs.readers, run.inputs.people, PERIODS, alerts)
+    assert unknown.count() > 0 and bag(rating_stream.current_unknown_cards(spark, alerts)) == bag(unknown)
 
 
 def test_export_stream_equals_batch(spark, sf0001):
