@@ -244,7 +244,7 @@ def statement_audit_sample(spark: SparkSession, base: str, fraction: float = 0.0
 
 def attendance_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Diners forecast for 2025-04 to 2025-06 from the months before."""
-    run = billing_run(spark, base, "attendance_forecast")
+    run = billing_run(spark, base, "attendance_forecast", store=["charges"])
     att = analytics.daily_attendance(run.charges(), run.rules)
     return analytics.attendance_forecast(att, month_range("2024-01", "2025-03"), month_range("2025-04", "2025-06"))
 
