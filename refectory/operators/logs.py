@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refectory.functions.joins import bounded_broadcast
@@ -105,20 +105,36 @@ def reader_outage_gaps(log: DataFrame, periods, min_hours: float = 6.0) -> DataF
     )
 
 
+def _hour_no(ts: Column) -> Column:
+    """Hours since 1970 on the clock that a TIMESTAMP_NTZ shows."""
+    return F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)
+
+
+def _seconds_apart(later: str, earlier: str) -> Column:
+    """Whole seconds between two wall times, whatever the session time zone."""
+    return F.floor((F.col(later) - F.col(earlier)).cast("interval second").cast("decimal(18,6)")).cast("long")
+
+
 def passback_alerts(log: DataFrame, max_seconds: int = 60) -> DataFrame:
     """Events whose previous event of the same card was at another reader at most
-    ``max_seconds`` earlier."""
-    ev = distinct_events(log.select("id", "time", "card_no", *PAIR)).where(
-        F.col("time").isNotNull() & F.col("card_no").isNotNull() & (F.col("card_no") != "")
-    )
-    x = with_previous(ev, ["card_no"], "time", ["id"], ["id", "time", *PAIR])
-    seconds = (wall_seconds(F.col("time")) - wall_seconds(F.col("prev_time"))).cast("long")
+    ``max_seconds`` earlier.
+
+    Each hour of a card is solved by itself, so a shared card is spread over many tasks.  The
+    last events of an hour also go to the next one, as only they can be close enough to its
+    first.  Copies of an event follow each other in the order, so one shuffle is enough.
+    """
+    ev = log.select("id", "time", "card_no", *PAIR).where(F.col("time").isNotNull() & (F.col("card_no") != ""))
+    own, last = _hour_no(F.col("time")), _hour_no(F.col("time") + F.make_dt_interval(secs=F.lit(max_seconds + 1)))
+    ev = ev.withColumn("_hour", F.explode(F.sequence(own, last)))
+    order = Window.partitionBy("card_no", "_hour").orderBy("time", "id")
+    x = ev.withColumns({f"prev_{c}": F.lag(c).over(order) for c in ["id", "time", *PAIR]})
+    seconds = _seconds_apart("time", "prev_time")
     moved = ~(F.col("device_name").eqNullSafe(F.col("prev_device_name")) & F.col("event_point_name").eqNullSafe(
         F.col("prev_event_point_name")
     ))
-    return x.where(F.col("prev_id").isNotNull() & moved & (seconds <= max_seconds)).select(
-        "card_no", "id", "prev_id", seconds.cast("long").alias("seconds"), *PAIR,
-        "prev_device_name", "prev_event_point_name",
+    first_copy = F.col("prev_id") != F.col("id")
+    return x.where((F.col("_hour") == own) & first_copy & moved & (seconds <= max_seconds)).select(
+        "card_no", "id", "prev_id", seconds.alias("seconds"), *PAIR, "prev_device_name", "prev_event_point_name",
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from refectory import jobs
 from refectory.functions.periods import month_range, normalize_periods
 from refectory.functions.sequences import running_max_before, sessionize, with_previous
+from refectory.operators import logs, rating, swipes
 from refectory.operators import people as people_ops
-from refectory.operators import rating, swipes
 from tests import golden
 
 
@@ -167,3 +167,14 @@ def test_wall_time_differences_ignore_the_session_zone(spark):
             assert t.select((wall_seconds(t.b) - wall_seconds(t.a)).cast("long")).first()[0] == 3620
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_passback_looks_across_the_hour(spark):
+    # Made-up events; the event with id 2 is stored twice.
+    at = lambda minute, second: dt.datetime(2024, 3, 1, 12, 0) + dt.timedelta(minutes=minute, seconds=second)
+    rows = [(1, at(59, 30), "a"), (2, at(60, 30), "b"), (2, at(60, 30), "b"), (3, at(61, 31), "a")]
+    log = spark.createDataFrame([(i, t, "7", "d", p) for i, t, p in rows],
+                                "id long, time timestamp_ntz, card_no string, device_name string, event_point_name string")
+    alerts = logs.passback_alerts(log)
+    assert [(r["id"], r["prev_id"], r["seconds"]) for r in alerts.collect()] == [(2, 1, 60)]
+    assert alerts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
