@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refectory.functions.joins import bounded_broadcast
 from refectory.functions.periods import next_period, normalize_periods, ntz_literal, period_of, wall_seconds
-from refectory.functions.sequences import running_max_before, sessionize, with_previous
+from refectory.functions.sequences import running_max_before, with_previous
 from refectory.operators.swipes import PAIR, reader_pairs
 from refectory.sources.tables import ACCESS_LOG_COLUMNS
 
@@ -140,13 +140,32 @@ def passback_alerts(log: DataFrame, max_seconds: int = 60) -> DataFrame:
 
 def swipe_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each badge: events separated by more than ``gap_minutes`` of silence
-    start a new session (exactly ``gap_minutes`` continues it)."""
-    ev = distinct_events(log.select("id", "time", "pin", *PAIR)).where(
-        F.col("time").isNotNull() & F.col("pin").isNotNull() & (F.col("pin") != "")
-    )
-    x = sessionize(ev, ["pin"], "time", ["id"], gap_minutes * 60)
-    return x.groupBy("pin", "session_start").agg(
-        F.max("time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(F.struct(*PAIR)).alias("doors"),
+    start a new session (exactly ``gap_minutes`` continues it).
+
+    Each day of a badge is cut into visits by itself, so a shared badge is spread over many
+    tasks.  Then visits that run past midnight are put together, from one row for each visit
+    and day.
+    """
+    ev = log.select("id", "time", "pin", *PAIR).where(F.col("time").isNotNull() & (F.col("pin") != ""))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+
+    day = Window.partitionBy("pin", "_day").orderBy("time", "id")
+    ev = ev.withColumn("_day", F.to_date("time"))
+    ev = ev.withColumns({"_prev_id": F.lag("id").over(day), "_prev_time": F.lag("time").over(day)})
+    silence = _seconds_apart("time", "_prev_time") > gap_minutes * 60
+    ev = ev.withColumn("_visit", F.count_if(silence).over(day.rowsBetween(*so_far)))
+    # Copies of an event follow each other in the order.
+    once = ev.where(~F.col("id").eqNullSafe(F.col("_prev_id")))
+    visits = once.groupBy("pin", "_day", "_visit").agg(
+        F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("events"),
+        F.collect_set(F.struct(*PAIR)).alias("doors"),
     )
+
+    badge = Window.partitionBy("pin").orderBy("start")
+    visits = visits.withColumn("_prev_end", F.lag("end").over(badge))
+    silence = _seconds_apart("start", "_prev_end") > gap_minutes * 60
+    visits = visits.withColumn("_session", F.count_if(silence).over(badge.rowsBetween(*so_far)))
+    return visits.groupBy("pin", "_session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("doors")))).cast("long").alias("doors"),
+    ).drop("_session")

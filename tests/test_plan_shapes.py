@@ -4,7 +4,7 @@ import pytest
 
 from refectory import jobs
 from refectory.functions.joins import bounded_broadcast
-from refectory.operators import analytics, rating, swipes
+from refectory.operators import analytics, logs, rating, swipes
 from refectory.sources.tables import Inputs
 
 
@@ -56,3 +56,10 @@ def test_broadcast_only_within_bound(spark, sf0001):
 def test_repeat_audit_has_no_window_over_an_identity(run):
     p = plan(analytics.repeat_swipes(run.rated()))
     assert "Window" not in p and "LeftAnti" in p
+
+
+def test_sessions_shuffle_the_log_once(spark, sf0001):
+    p = plan(logs.swipe_sessions(Inputs(spark, sf0001).access_log))
+    # The second shuffle moves visits, not events.
+    assert p.count("Exchange hashpartitioning") == 2
+    assert p.count("access_log.parquet") == 1

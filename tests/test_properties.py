@@ -178,3 +178,14 @@ def test_passback_looks_across_the_hour(spark):
     alerts = logs.passback_alerts(log)
     assert [(r["id"], r["prev_id"], r["seconds"]) for r in alerts.collect()] == [(2, 1, 60)]
     assert alerts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+
+def test_sessions_run_past_midnight_and_ignore_copies(spark):
+    # Made-up events; the event with id 2 is stored twice.
+    at = lambda day, hour, minute: dt.datetime(2024, 3, day, hour, minute)
+    rows = [(1, at(1, 23, 40), "a"), (2, at(1, 23, 55), "b"), (2, at(1, 23, 55), "b"), (3, at(2, 0, 25), "a"), (4, at(2, 0, 56), "a")]
+    log = spark.createDataFrame([(i, t, "7", "d", p) for i, t, p in rows],
+                                "id long, time timestamp_ntz, pin string, device_name string, event_point_name string")
+    got = sorted(tuple(r) for r in logs.swipe_sessions(log).collect())
+    assert got == [("7", at(1, 23, 40), at(2, 0, 25), 3, 2), ("7", at(2, 0, 56), at(2, 0, 56), 1, 1)]
