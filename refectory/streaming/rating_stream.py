@@ -1,9 +1,9 @@
 """Continuous rating: charges known before the month closes.
 
-Arriving log rows are de-duplicated by id with checkpointed state, then each
-micro-batch is rated with the batch operators against the fixed card holders,
-readers, exemptions and loaded tariffs (the same code as the month close).  A batch
-writes three outputs under its batch id:
+Each micro-batch stores its dining swipes, and those whose id an earlier batch has stored
+are copies and drop out, after any delay.  The others are rated with the batch operators
+against the fixed card holders, readers, exemptions and loaded tariffs (the same code as
+the month close).  A batch writes three more outputs under its batch id:
 
 * ``repeat``     - charges of repeatable meals (every swipe counts),
 * ``candidates`` - for each once-per-meal group touched by the batch, its best row
@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 from refectory.functions.periods import normalize_periods
 from refectory.functions.text import identity, is_blank_name
 from refectory.operators import rating
-from refectory.operators.swipes import extract_swipes
+from refectory.operators.swipes import SWIPE_COLUMNS, SWIPE_SCHEMA, extract_swipes
+from refectory.plans.log_store import RANGE_IDS
 from refectory.rules import DEFAULT_RULES, BillingRules
+from refectory.sources.files import list_names
 from refectory.streaming.batches import read_batches, run_available, write_batch
 from refectory.streaming.log_streams import first_copies
 
@@ -62,15 +64,29 @@ def unknown_swipes(swipes: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
-    """(repeat charges, once-per-meal candidates, unknown cards) of one micro-batch.
+def new_swipes(batch: DataFrame, readers: DataFrame, periods, out_dir: str, batch_id: int) -> DataFrame:
+    """Store the swipes of a micro-batch and return those that no earlier batch has stored.
 
-    ``batch`` should be persisted by the caller: the swipes feed both the rating and
-    the unknown-card check.
+    They are stored in ranges of ids.  Ids grow with arrival, so a batch looks up few ranges.
     """
-    swipes = extract_swipes(batch, static["readers"], periods)
+    spark, root = batch.sparkSession, os.path.join(out_dir, "swipes")
+    swipes = extract_swipes(batch, readers, periods).withColumn("id_range", F.floor(F.col("id") / RANGE_IDS))
+    write_batch(swipes, root, batch_id, ["id_range"])
+    own = os.path.join(root, f"batch={batch_id}")
+    ranges = [int(n.removeprefix("id_range=")) for n in list_names(spark, own) if n.startswith("id_range=")]
+    stored = spark.read.schema(STORED_SCHEMA).option("basePath", root).parquet(root)
+    stored = stored.where(F.col("id_range").isin(ranges))
+    earlier = stored.where(F.col("batch") < batch_id).select("id")
+    return stored.where(F.col("batch") == batch_id).select(*SWIPE_COLUMNS).join(earlier, "id", "left_anti").select(*SWIPE_COLUMNS)
+
+
+def priced_swipes(swipes: DataFrame, static: dict, rules: BillingRules) -> DataFrame:
     rated = rating.rate_swipes(swipes, static["people"], static["tariffs"], static["exempt_people"], rules)
-    priced = rated.where(F.col("meal").isNotNull()).withColumn("amount", rating.amount_due(rules).cast("int"))
+    return rated.where(F.col("meal").isNotNull()).withColumn("amount", rating.amount_due(rules).cast("int"))
+
+
+def split_charges(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(repeat charges, once-per-meal candidates) of the priced swipes of one micro-batch."""
     repeat = priced.where(F.col("repeatable")).select(*STREAM_ROW_COLUMNS)
     once = priced.where(~F.col("repeatable")).withColumn(
         "_identity", identity(F.col("first_name"), F.col("last_name"))
@@ -78,7 +94,20 @@ def rate_batch(batch: DataFrame, static: dict, periods, rules: BillingRules):
     rest = [c for c in STREAM_ROW_COLUMNS if c not in GROUP]
     cands = once.groupBy(*GROUP).agg(F.min(F.struct(_order_key().alias("k"), *rest)).alias("c"))
     cands = cands.select(*GROUP, "c.k", *[F.col(f"c.{c}").alias(c) for c in rest])
-    return repeat, cands, unknown_swipes(swipes, static["people"])
+    return repeat, cands
+
+
+def _run(stream: DataFrame, sink, out_dir: str, horizon: str | None) -> None:
+    # Copies are found among the stored swipes; only a horizon needs state of its own.
+    events = stream.where(F.col("device_sn").isNotNull())
+    q = (
+        (events if horizon is None else first_copies(events, horizon))
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(q)
 
 
 def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
@@ -86,27 +115,23 @@ def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
     """Run the continuous rating over everything that has landed.
 
     ``static`` holds the fixed ``people``, ``readers``, ``exempt_people`` and loaded
-    ``tariffs``.  Progress and the seen-id state (every id, or ``horizon`` of
-    arrival time, see ``log_streams.first_copies``) live in the checkpoint folder.
+    ``tariffs``.  Progress lives in the checkpoint folder.  With ``horizon`` copies that
+    arrive within that time are dropped before they are stored (see
+    ``log_streams.first_copies``).
     """
     periods = normalize_periods(periods)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        repeat, cands, unknown = rate_batch(batch, static, periods, rules)
+        swipes = new_swipes(batch, static["readers"], periods, out_dir, batch_id).persist()
+        priced = priced_swipes(swipes, static, rules).persist()
+        repeat, cands = split_charges(priced)
         write_batch(repeat, os.path.join(out_dir, "repeat"), batch_id)
         write_batch(cands, os.path.join(out_dir, "candidates"), batch_id)
-        write_batch(unknown, os.path.join(out_dir, "unknown"), batch_id)
-        batch.unpersist()
+        priced.unpersist()
+        write_batch(unknown_swipes(swipes, static["people"]), os.path.join(out_dir, "unknown"), batch_id)
+        swipes.unpersist()
 
-    q = (
-        first_copies(stream, horizon)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
+    _run(stream, sink, out_dir, horizon)
 
 
 def unknown_card_stream(stream: DataFrame, readers: DataFrame, people: DataFrame, periods, out_dir: str,
@@ -116,17 +141,11 @@ def unknown_card_stream(stream: DataFrame, readers: DataFrame, people: DataFrame
     periods = normalize_periods(periods)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        unknown = unknown_swipes(extract_swipes(batch, readers, periods), people)
-        write_batch(unknown, os.path.join(out_dir, "unknown"), batch_id)
+        swipes = new_swipes(batch, readers, periods, out_dir, batch_id).persist()
+        write_batch(unknown_swipes(swipes, people), os.path.join(out_dir, "unknown"), batch_id)
+        swipes.unpersist()
 
-    q = (
-        first_copies(stream, horizon)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
+    _run(stream, sink, out_dir, horizon)
 
 
 def current_charges(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -158,6 +177,7 @@ def current_unknown_cards(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select(*[f.name for f in UNKNOWN_SCHEMA.fields])
 
 
+STORED_SCHEMA = T.StructType(SWIPE_SCHEMA.fields + [T.StructField(c, T.LongType()) for c in ("id_range", "batch")])
 STREAM_ROW_SCHEMA = T.StructType(
     [
         T.StructField(c, T.DateType() if c == "period" else T.LongType() if c == "id"
