@@ -13,10 +13,12 @@ def pseudonym(value: Column, kind: str, secret: str) -> Column:
     ``secret``.  NULL and the empty text stay as they are.
 
     The secret is hashed in twice, before and after the value, so nobody without it can try
-    out all numbers.
+    out all numbers.  128 bits of the hash keep different numbers apart; hashes don't compress,
+    and they make up most of the copy.
     """
     inner = F.sha2(F.concat(F.lit(f"{secret}\0{kind}\0"), value.cast("string")), 256)
-    return F.when(value.cast("string") == "", "").otherwise(F.concat(F.lit("p"), F.sha2(F.concat(F.lit(f"{secret}\0"), inner), 256)))
+    short = F.base64(F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{secret}\0"), inner), 256), 1, 32)))
+    return F.when(value.cast("string") == "", "").otherwise(F.concat(F.lit("p"), F.rtrim(short, F.lit("="))))
 
 
 def release_copies(spark: SparkSession, log: DataFrame, people: DataFrame, secret: str, out_dir: str) -> DataFrame:

@@ -64,6 +64,7 @@ def test_copies_keep_matches_but_no_numbers(spark, tmp_path):
     assert matches(rows, holders) == matches(log, people)
     numbers = {v for r in rows.collect() for v in r[1:]} - {None, ""}
     assert not numbers & {"10", "10 ", "0010"} and len(numbers) == 4
+    assert {len(n) for n in numbers} == {23}  # a letter and 128 bits; longer ones fill the disk
     with pytest.raises(ValueError, match="secret"):
         release.release_copies(spark, log, people, "", str(tmp_path / "d"))
 
