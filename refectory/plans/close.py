@@ -202,6 +202,5 @@ def bill_from_stages(spark: SparkSession, stage_dir: str, inputs: Inputs, period
     periods = normalize_periods(periods)
     tariffs = load_stage(spark, os.path.join(stage_dir, "tariffs"), periods)
     swipes = load_stage(spark, os.path.join(stage_dir, "swipes"), periods)
-    rated = rating.rate_swipes(swipes, inputs.people, tariffs, inputs.exempt_people, rules)
-    charges = rating.billable_charges(rated, rules)
+    charges = rating.charge_swipes(swipes, inputs.people, tariffs, inputs.exempt_people, rules)
     return reports.billing_statement(charges, inputs.readers, rules)

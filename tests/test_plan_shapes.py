@@ -37,6 +37,11 @@ def test_repeat_rule_limits_groups_before_the_shuffle(run):
     assert "Union" not in p.split("WindowGroupLimit")[0]
 
 
+def test_charges_shuffle_the_log_once(spark, sf0001):
+    p = plan(jobs.billing_run(spark, sf0001, "one-shuffle", store=["tariffs"]).charges())
+    assert p.count("Exchange hashpartitioning(period") == 1
+
+
 def test_resolution_reads_swipes_once(run):
     p = plan(rating.resolve_people(run.swipes(), run.inputs.people, "left"))
     assert p.count("access_log.parquet") == 1

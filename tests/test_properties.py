@@ -46,6 +46,17 @@ def test_no_python_udf_in_billing_plan(spark, sf0001):
     assert "NestedLoop" not in plan
 
 
+def test_copies_of_log_rows_are_charged_once(spark):
+    f = golden.frames(spark)
+    log, rest = f["access_log"], [f["people"], f["tariffs"], f["exempt_people"]]
+    copies = swipes.swipe_events(log.unionByName(log), f["readers"], [golden.PERIOD])
+    once = swipes.extract_swipes(log, f["readers"], [golden.PERIOD])
+    for by_holder in (False, True):
+        got = rating.charge_swipes(copies, *rest, by_holder=by_holder).collect()
+        want = rating.billable_charges(rating.rate_swipes(once, *rest, by_holder=by_holder), by_holder=by_holder).collect()
+        assert want and Counter(map(tuple, got)) == Counter(map(tuple, want))
+
+
 def test_many_months_equal_single_months(spark):
     f = golden.frames(spark)
     log = f["access_log"].unionByName(
