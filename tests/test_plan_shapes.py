@@ -42,6 +42,11 @@ def test_charges_shuffle_the_log_once(spark, sf0001):
     assert p.count("Exchange hashpartitioning(period") == 1
 
 
+def test_rated_rows_are_sorted_not_aggregated(spark, sf0001):
+    p = plan(jobs.billing_run(spark, sf0001, "one-sort", store=["tariffs"]).rated())
+    assert "HashAggregate" not in p.split("Exchange hashpartitioning(period")[0]
+
+
 def test_resolution_reads_swipes_once(run):
     p = plan(rating.resolve_people(run.swipes(), run.inputs.people, "left"))
     assert p.count("access_log.parquet") == 1
