@@ -42,9 +42,10 @@ def test_charges_shuffle_the_log_once(spark, sf0001):
     assert p.count("Exchange hashpartitioning(period") == 1
 
 
-def test_rated_rows_are_sorted_not_aggregated(spark, sf0001):
-    p = plan(jobs.billing_run(spark, sf0001, "one-sort", store=["tariffs"]).rated())
-    assert "HashAggregate" not in p.split("Exchange hashpartitioning(period")[0]
+def test_rated_rows_are_deduplicated_once(spark, sf0001):
+    p = plan(jobs.billing_run(spark, sf0001, "one-distinct", store=["tariffs"]).rated())
+    # One DISTINCT of two phases, of the rated rows; none of the swipes before it.
+    assert sum("HashAggregate(" in line and "minute#" in line for line in p.split("\n")) == 2
 
 
 def test_resolution_reads_swipes_once(run):
