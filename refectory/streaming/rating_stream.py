@@ -1,19 +1,16 @@
 """Continuous rating: charges known before the month closes.
 
-Each micro-batch stores its dining swipes, and those whose id an earlier batch has stored
-are copies and drop out, after any delay.  The others are rated with the batch operators
-against the fixed card holders, readers, exemptions and loaded tariffs (the same code as
-the month close).  A batch writes three more outputs under its batch id:
-
-* ``repeat``     - charges of repeatable meals (every swipe counts),
-* ``candidates`` - for each once-per-meal group touched by the batch, its best row
-                   within the batch,
-* ``unknown``    - swipes that bill nobody.
-
-The kept row of a once-per-meal group is the best candidate over all batches, so a
-swipe that arrives late but is earlier than the kept one retracts and replaces it the
-moment its batch lands.  Candidate rows are one per group and batch, far fewer than
-the swipes.
+Each micro-batch looks up the card holders of its dining swipes once, and rates them with the
+batch operators against the fixed card holders, readers, exemptions and loaded tariffs (the
+same code as the month close).  A batch writes two outputs under its batch id:
+
+* ``charges`` - its billable charges: each charge of a repeatable meal, and for each
+                once-per-meal group touched by the batch its best row within the batch,
+* ``unknown`` - swipes that bill nobody.
+
+The repeat rule then chooses among the charges of all batches, so a swipe that arrives late
+but is earlier than the kept one retracts and replaces it the moment its batch lands.  Copies
+of an event give equal rows, which count once after any delay; no event has to be remembered.
 """
 
 from __future__ import annotations
@@ -24,81 +21,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refectory.functions.joins import distinct_rows
 from refectory.functions.periods import normalize_periods
-from refectory.functions.text import identity, is_blank_name
+from refectory.functions.text import is_blank_name
 from refectory.operators import rating
-from refectory.operators.swipes import SWIPE_COLUMNS, SWIPE_SCHEMA, extract_swipes
-from refectory.plans.log_store import RANGE_IDS
+from refectory.operators.swipes import swipe_events
 from refectory.rules import DEFAULT_RULES, BillingRules
-from refectory.sources.files import list_names
 from refectory.streaming.batches import read_batches, run_available, write_batch
 from refectory.streaming.log_streams import first_copies
 
-GROUP = ["period", "day", "meal", "_identity"]
 STREAM_CHARGE_COLUMNS = [
     "period", "id", "first_name", "last_name", "account", "meal", "income", "day", "hm", "amount",
 ]
-# Stored with each charge so head counts need no second lookup.
+# Given with each charge so head counts need no second lookup.
 STREAM_ROW_COLUMNS = STREAM_CHARGE_COLUMNS + ["diet", "category"]
 
 
-def _order_key() -> F.Column:
-    """Sort key of the once-per-meal choice: minute, id, then every rated column,
-    each NULL last."""
-    cols = ["minute", "id"] + [c for c in rating.RATED_COLUMNS if c not in ("minute", "id")]
-    parts = []
-    for c in cols:
-        parts += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(f"_v_{c}")]
-    return F.struct(*parts)
-
+def unknown_swipes(resolved: DataFrame, periods) -> DataFrame:
+    """Swipes that bill nobody, with the nameless card holders they show; a swipe with no time,
+    which belongs to each of ``periods``, once and with period NULL."""
+    timed = F.col("day").isNotNull()
+    blank = resolved.where(is_blank_name(F.col("first_name"), F.col("last_name")))
+    return blank.where(timed | (F.col("period") == periods[0])).withColumn("period", F.when(timed, F.col("period")))
 
-def unknown_swipes(swipes: DataFrame, people: DataFrame) -> DataFrame:
-    """Swipes that bill nobody, each once; a swipe with no time once, with period NULL."""
-    timed = swipes.where(F.col("day").isNotNull())
-    timeless = swipes.where(F.col("day").isNull()).drop("period").distinct().withColumn(
-        "period", F.lit(None).cast("date")
-    )
-    resolved = rating.resolve_people(timed.unionByName(timeless), people, "left")
-    return resolved.where(is_blank_name(F.col("first_name"), F.col("last_name"))).select(
-        "period", "day", "hm", "card_no", "device_name", "event_point_name"
-    )
 
-
-def new_swipes(batch: DataFrame, readers: DataFrame, periods, out_dir: str, batch_id: int) -> DataFrame:
-    """Store the swipes of a micro-batch and return those that no earlier batch has stored.
-
-    They are stored in ranges of ids.  Ids grow with arrival, so a batch looks up few ranges.
-    """
-    spark, root = batch.sparkSession, os.path.join(out_dir, "swipes")
-    swipes = extract_swipes(batch, readers, periods).withColumn("id_range", F.floor(F.col("id") / RANGE_IDS))
-    write_batch(swipes, root, batch_id, ["id_range"])
-    own = os.path.join(root, f"batch={batch_id}")
-    ranges = [int(n.removeprefix("id_range=")) for n in list_names(spark, own) if n.startswith("id_range=")]
-    stored = spark.read.schema(STORED_SCHEMA).option("basePath", root).parquet(root)
-    stored = stored.where(F.col("id_range").isin(ranges))
-    earlier = stored.where(F.col("batch") < batch_id).select("id")
-    return stored.where(F.col("batch") == batch_id).select(*SWIPE_COLUMNS).join(earlier, "id", "left_anti").select(*SWIPE_COLUMNS)
-
-
-def priced_swipes(swipes: DataFrame, static: dict, rules: BillingRules) -> DataFrame:
-    rated = rating.rate_swipes(swipes, static["people"], static["tariffs"], static["exempt_people"], rules)
-    return rated.where(F.col("meal").isNotNull()).withColumn("amount", rating.amount_due(rules).cast("int"))
-
-
-def split_charges(priced: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(repeat charges, once-per-meal candidates) of the priced swipes of one micro-batch."""
-    repeat = priced.where(F.col("repeatable")).select(*STREAM_ROW_COLUMNS)
-    once = priced.where(~F.col("repeatable")).withColumn(
-        "_identity", identity(F.col("first_name"), F.col("last_name"))
-    )
-    rest = [c for c in STREAM_ROW_COLUMNS if c not in GROUP]
-    cands = once.groupBy(*GROUP).agg(F.min(F.struct(_order_key().alias("k"), *rest)).alias("c"))
-    cands = cands.select(*GROUP, "c.k", *[F.col(f"c.{c}").alias(c) for c in rest])
-    return repeat, cands
+def batch_charges(resolved: DataFrame, static: dict, rules: BillingRules) -> DataFrame:
+    """Billable charges of the swipes of one micro-batch, whose card holders are looked up."""
+    named = resolved.where(~is_blank_name(F.col("first_name"), F.col("last_name")))
+    rated = rating.match_tariffs(named, static["tariffs"], "inner").select(*rating.RATED_COLUMNS)
+    rated = rating.apply_exemptions(rated, static["exempt_people"], rules)
+    return rating.billable_charges(rating.by_diner(rated), rules)
 
 
 def _run(stream: DataFrame, sink, out_dir: str, horizon: str | None) -> None:
-    # Copies are found among the stored swipes; only a horizon needs state of its own.
+    # Copies count once when the outputs are read; only a horizon needs state of its own.
     events = stream.where(F.col("device_sn").isNotNull())
     q = (
         (events if horizon is None else first_copies(events, horizon))
@@ -122,14 +78,10 @@ def rating_stream(stream: DataFrame, static: dict, periods, out_dir: str,
     periods = normalize_periods(periods)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        swipes = new_swipes(batch, static["readers"], periods, out_dir, batch_id).persist()
-        priced = priced_swipes(swipes, static, rules).persist()
-        repeat, cands = split_charges(priced)
-        write_batch(repeat, os.path.join(out_dir, "repeat"), batch_id)
-        write_batch(cands, os.path.join(out_dir, "candidates"), batch_id)
-        priced.unpersist()
-        write_batch(unknown_swipes(swipes, static["people"]), os.path.join(out_dir, "unknown"), batch_id)
-        swipes.unpersist()
+        resolved = rating.resolve_people(swipe_events(batch, static["readers"], periods), static["people"]).persist()
+        write_batch(batch_charges(resolved, static, rules), os.path.join(out_dir, "charges"), batch_id)
+        write_batch(unknown_swipes(resolved, periods), os.path.join(out_dir, "unknown"), batch_id)
+        resolved.unpersist()
 
     _run(stream, sink, out_dir, horizon)
 
@@ -141,43 +93,28 @@ def unknown_card_stream(stream: DataFrame, readers: DataFrame, people: DataFrame
     periods = normalize_periods(periods)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        swipes = new_swipes(batch, readers, periods, out_dir, batch_id).persist()
-        write_batch(unknown_swipes(swipes, people), os.path.join(out_dir, "unknown"), batch_id)
-        swipes.unpersist()
+        resolved = rating.resolve_people(swipe_events(batch, readers, periods), people)
+        write_batch(unknown_swipes(resolved, periods), os.path.join(out_dir, "unknown"), batch_id)
 
     _run(stream, sink, out_dir, horizon)
 
 
 def current_charges(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Charges so far: every repeatable charge plus the best candidate of each
-    once-per-meal group over all batches (with ``diet`` and ``category``)."""
-    repeat = read_batches(spark, os.path.join(out_dir, "repeat"))
-    cands = read_batches(spark, os.path.join(out_dir, "candidates"))
-    rest = [c for c in STREAM_ROW_COLUMNS if c not in GROUP]
-    parts = []
-    if repeat is not None:
-        parts.append(repeat.select(*STREAM_ROW_COLUMNS))
-    if cands is not None:
-        best = cands.groupBy(*GROUP).agg(F.min(F.struct("k", *rest)).alias("b")).select(
-            *GROUP, *[F.col(f"b.{c}").alias(c) for c in rest]
-        )
-        parts.append(best.select(*STREAM_ROW_COLUMNS))
-    if not parts:
+    """Charges so far: the repeat rule applied to the charges of all batches (with ``diet``
+    and ``category``)."""
+    charges = read_batches(spark, os.path.join(out_dir, "charges"))
+    if charges is None:
         return spark.createDataFrame([], STREAM_ROW_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return rating.charged_rows(rating.by_diner(charges)).select(*STREAM_ROW_COLUMNS)
 
 
 def current_unknown_cards(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = read_batches(spark, os.path.join(out_dir, "unknown"))
     if rows is None:
         return spark.createDataFrame([], UNKNOWN_SCHEMA)
-    return rows.select(*[f.name for f in UNKNOWN_SCHEMA.fields])
+    return distinct_rows(rows.drop("batch"), ["id"]).select(*[f.name for f in UNKNOWN_SCHEMA.fields])
 
 
-STORED_SCHEMA = T.StructType(SWIPE_SCHEMA.fields + [T.StructField(c, T.LongType()) for c in ("id_range", "batch")])
 STREAM_ROW_SCHEMA = T.StructType(
     [
         T.StructField(c, T.DateType() if c == "period" else T.LongType() if c == "id"

@@ -78,8 +78,9 @@ def test_rating_stream_equals_batch(spark, sf0001, landed):
     cols = rating_stream.STREAM_CHARGE_COLUMNS
     assert bag(charges, cols) == bag(run.charges(), cols)
     assert bag(analytics.daily_attendance(charges)) == bag(analytics.daily_attendance(run.charges()))
-    # Copies are found among the stored swipes, without state for every id.
+    # Copies count once without state for every id, and without a second store of the swipes.
     assert "state" not in os.listdir(os.path.join(out, "_checkpoint"))
+    assert set(os.listdir(out)) == {"_checkpoint", "charges", "unknown"}
     unknown = rating_stream.current_unknown_cards(spark, out)
     batch = reports.unknown_cards(run.swipes(), run.inputs.people)
     timed = batch.where(F.col("day").isNotNull())
