@@ -21,15 +21,22 @@ EXPORT_LINE_SCHEMA = T.StructType(
 )
 
 
-def export_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# What one micro-batch takes in, unless its first file is larger.
+BATCH_BYTES = 1 << 30
+
+
+def export_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed export lines ``(file_name, line_no, line)`` as a file stream.
 
+    A micro-batch takes whole files of up to ``batch_bytes`` together, so a backlog of many
+    small files needs few batches.
+
     The file source records every file it has read in the checkpoint, so a file that
     is seen again is not processed twice.
     """
     return (
         spark.readStream.schema(EXPORT_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
 

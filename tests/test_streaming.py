@@ -103,3 +103,15 @@ def test_export_stream_equals_batch(spark, sf0001):
     got = export_stream.read_ingested(spark, out)
     assert bag(got, parsed.columns) == bag(parsed)
     assert bag(export_stream.read_ingested(spark, out, "quarantine"), quarantine.columns) == bag(quarantine)
+
+
+def test_export_stream_takes_small_files_together(spark):
+    root = tempfile.mkdtemp(prefix="refectory-small-files-")
+    # Lines made up for this test.
+    lines = spark.range(12).selectExpr("concat('f', id) AS file_name", "1 AS line_no", "'x' AS line")
+    lines.repartition(12, "file_name").write.partitionBy("file_name").parquet(os.path.join(root, "in"))
+    for name, size, batches in [("together", export_stream.BATCH_BYTES, 1), ("apart", 1, 12)]:
+        out = os.path.join(root, name)
+        export_stream.ingest_stream(export_stream.export_stream(spark, os.path.join(root, "in"), size), out)
+        assert export_stream.read_ingested(spark, out, "quarantine").count() == 12
+        assert len([n for n in os.listdir(os.path.join(out, "quarantine")) if n.startswith("batch=")]) == batches
