@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refectory.functions.joins import bounded_broadcast
 from refectory.functions.periods import period_of
 from refectory.sources.files import list_names, read_text, write_text
 from refectory.sources.stages import load_stage, save_stage
@@ -25,6 +26,8 @@ from refectory.sources.tables import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA
 # Ids in one range of the stored log: about half a gigabyte of events.
 RANGE_IDS = 10_000_000
 MANIFEST = "_ranges"
+# Bitmaps of 4 KB that are broadcast at most; each marks ids among 32,768 consecutive ones.
+MOST_BITMAPS = 50_000
 
 
 def with_log_period(log: DataFrame) -> DataFrame:
@@ -61,12 +64,28 @@ def range_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(k): v for k, v in json.loads(text or "{}").items()}
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, wanted: bool = True) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``, or with ``wanted=False`` the others.
+
+    The ids travel as bitmaps, a bit for each, so a long log is filtered where it is read, not
+    shuffled.  Ids too far apart for that are joined by a shuffle.
+    """
+    block, place = F.bitmap_bucket_number("id").alias("_block"), F.bitmap_bit_position(F.col("id"))
+    bitmaps = bounded_broadcast(ids.groupBy(block).agg(F.bitmap_construct_agg(place).alias("_bits")), MOST_BITMAPS)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_block", block).join(bitmaps, "_block", "left").where(found == wanted).select(*rows.columns)
+
+
 def _write_ranges(rows: DataFrame, path: str, range_ids: int, only: list[int] | None = None) -> None:
-    """Make ``rows`` the content of their id ranges, or of the ranges ``only``."""
+    """Make ``rows`` the content of their id ranges, or of the ranges ``only``.
+
+    A task should hold rows of few ranges, as it writes a file for each.
+    """
     spark, version = rows.sparkSession, uuid.uuid4().hex
     folder = os.path.join(path, version)
     rows = rows.withColumn("id_range", F.floor(F.col("id") / range_ids))
-    rows.hint("rebalance", "id_range").write.partitionBy("id_range").parquet(folder)
+    rows.write.partitionBy("id_range").parquet(folder)
     if only is None:
         only = [int(name.removeprefix("id_range=")) for name in list_names(spark, folder) if name.startswith("id_range=")]
     current = range_versions(spark, path) | dict.fromkeys(only, version)
@@ -75,8 +94,8 @@ def _write_ranges(rows: DataFrame, path: str, range_ids: int, only: list[int] |
 
 def store_log(log: DataFrame, path: str, range_ids: int = RANGE_IDS) -> None:
     """Store ``log`` as a new log of record at ``path``, one row per id (copies of a row are
-    equal)."""
-    _write_ranges(log.select(*ACCESS_LOG_COLUMNS).dropDuplicates(["id"]), path, range_ids)
+    equal).  One shuffle, in order of id, brings copies together and sorts out the ranges."""
+    _write_ranges(log.select(*ACCESS_LOG_COLUMNS).repartitionByRange("id").dropDuplicates(["id"]), path, range_ids)
 
 
 def stored_log(spark: SparkSession, path: str, ranges: list[int] | None = None) -> DataFrame:
@@ -108,7 +127,8 @@ def merge_delivery(spark: SparkSession, path: str, delivered: DataFrame, range_i
     """
     latest = latest_rows(delivered).withColumn("id_range", F.floor(F.col("id") / range_ids))
     touched = [r["id_range"] for r in latest.select("id_range").distinct().collect()]
-    stored = stored_log(spark, path, touched).select(F.col("id").alias("stored_id"), event().alias("before"))
+    stored = with_ids(stored_log(spark, path, touched), delivered.select("id"))
+    stored = stored.select(F.col("id").alias("stored_id"), event().alias("before"))
     found = latest.withColumn("after", event()).join(stored, F.col("id") == F.col("stored_id"), "left")
     folder = os.path.join(path, f"changes-{uuid.uuid4().hex}")
     found.where(~F.col("after").eqNullSafe(F.col("before"))).select("id_range", "before", "after").write.parquet(folder)
@@ -117,6 +137,6 @@ def merge_delivery(spark: SparkSession, path: str, delivered: DataFrame, range_i
     changed = [r["id_range"] for r in changes.select("id_range").distinct().collect()]
     if changed:
         new = changes.select("after.*")
-        kept = stored_log(spark, path, changed).join(new.select("id"), "id", "left_anti")
-        _write_ranges(kept.unionByName(new), path, range_ids, changed)
+        kept = with_ids(stored_log(spark, path, changed), new.select("id"), wanted=False)
+        _write_ranges(kept.unionByName(new.repartitionByRange("id")), path, range_ids, changed)
     return changes.select("before", "after")

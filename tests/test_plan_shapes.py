@@ -1,10 +1,12 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from refectory import jobs
 from refectory.functions.joins import bounded_broadcast
 from refectory.operators import analytics, logs, rating, swipes
+from refectory.plans import log_store
 from refectory.sources.tables import Inputs
 
 
@@ -74,3 +76,15 @@ def test_sessions_shuffle_the_log_once(spark, sf0001):
     # The second shuffle moves visits, not events.
     assert p.count("Exchange hashpartitioning") == 2
     assert p.count("access_log.parquet") == 1
+
+
+def test_delivered_ids_are_found_without_shuffling_the_log(spark):
+    log = spark.range(-40_000, 80_000, 7).withColumn("text", F.lit("x"))
+    ids = [-39_993, -5, 0, 2, 9, 32_768, 32_769, 65_536, 65_537, 79_999, 2**62]
+    log = log.unionByName(spark.createDataFrame([(i, "y") for i in ids[::2]], log.schema))
+    wanted = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    found, others = log_store.with_ids(log, wanted), log_store.with_ids(log, wanted, wanted=False)
+    # Only the bitmaps are shuffled.
+    assert plan(others).count("Exchange hashpartitioning") == 1
+    assert sorted(found.collect()) == sorted(log.join(wanted, "id", "left_semi").collect())
+    assert sorted(others.collect()) == sorted(log.join(wanted, "id", "left_anti").collect())
