@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refectory.functions.joins import bounded_broadcast
+from refectory.functions.joins import with_ids
 from refectory.functions.periods import period_of
 from refectory.sources.files import list_names, read_text, write_text
 from refectory.sources.stages import load_stage, save_stage
@@ -26,8 +26,6 @@ from refectory.sources.tables import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA
 # Ids in one range of the stored log: about half a gigabyte of events.
 RANGE_IDS = 10_000_000
 MANIFEST = "_ranges"
-# Bitmaps of 4 KB that are broadcast at most; each marks ids among 32,768 consecutive ones.
-MOST_BITMAPS = 50_000
 
 
 def with_log_period(log: DataFrame) -> DataFrame:
@@ -64,19 +62,6 @@ def range_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(k): v for k, v in json.loads(text or "{}").items()}
 
 
-def with_ids(rows: DataFrame, ids: DataFrame, wanted: bool = True) -> DataFrame:
-    """The ``rows`` whose id is in ``ids``, or with ``wanted=False`` the others.
-
-    The ids travel as bitmaps, a bit for each, so a long log is filtered where it is read, not
-    shuffled.  Ids too far apart for that are joined by a shuffle.
-    """
-    block, place = F.bitmap_bucket_number("id").alias("_block"), F.bitmap_bit_position(F.col("id"))
-    bitmaps = bounded_broadcast(ids.groupBy(block).agg(F.bitmap_construct_agg(place).alias("_bits")), MOST_BITMAPS)
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    return rows.withColumn("_block", block).join(bitmaps, "_block", "left").where(found == wanted).select(*rows.columns)
-
-
 def _write_ranges(rows: DataFrame, path: str, range_ids: int, only: list[int] | None = None) -> None:
     """Make ``rows`` the content of their id ranges, or of the ranges ``only``.
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refectory.operators.swipes import extract_swipes
+from refectory.operators import rating
+from refectory.operators.swipes import extract_swipes, swipe_events
+from refectory.plans.billing import BillingRun
 from refectory.plans.close import close_run, read_charges
 from refectory.rules import DEFAULT_RULES, BillingRules
 from refectory.sources.tables import Inputs
@@ -30,6 +32,19 @@ def swipe_changes(changes: DataFrame, readers: DataFrame, periods) -> DataFrame:
     )
 
 
+def changed_diner_days(run: BillingRun, changes: DataFrame, path: str) -> DataFrame:
+    """period and ``diner_day`` of every diner and day whose charges ``changes`` can change.
+
+    ``changes`` has events ``before`` and ``after`` the change, NULL where there is none.  The
+    repeat rule looks at one diner and day at a time, so all other charges stay as they are.
+    """
+    events = changes.where("before IS NOT NULL").select("before.*").unionByName(changes.where("after IS NOT NULL").select("after.*"))
+    swipes = swipe_events(events, run.inputs.readers, run.periods)
+    rated = rating.rate_swipes(swipes, run.inputs.people, run.tariffs(), run.inputs.exempt_people, run.rules, copies=True)
+    rated.where("meal IS NOT NULL").select("period", rating.diner_day()).distinct().write.parquet(path)
+    return run.spark.read.parquet(path)
+
+
 def rebill_late_periods(spark: SparkSession, inputs: Inputs, changes: DataFrame, periods, out_dir: str,
                         rules: BillingRules = DEFAULT_RULES, no_fallback_devices=()) -> DataFrame:
     """Close again the months whose swipes a merged delivery changed.

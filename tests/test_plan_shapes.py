@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,15 @@ def test_delivered_ids_are_found_without_shuffling_the_log(spark):
     assert plan(others).count("Exchange hashpartitioning") == 1
     assert sorted(found.collect()) == sorted(log.join(wanted, "id", "left_semi").collect())
     assert sorted(others.collect()) == sorted(log.join(wanted, "id", "left_anti").collect())
+
+
+def test_days_of_diners_are_found_without_shuffling_the_charges(spark):
+    may = dt.date(2024, 5, 1)
+    # Names made up for this test; a missing part of the name makes the diner NULL.
+    rows = [(1, may, 2, "Ada", "Fox"), (2, may, 2, "Ada", "Fox"), (3, may, 3, "Ada", "Fox"), (4, may, 2, None, "Fox"),
+            (5, may, 2, "Bo", None), (6, dt.date(2024, 6, 1), 2, "Ada", "Fox"), (7, may, 2, "Bo", "Fox")]
+    charges = spark.createDataFrame(rows, "id bigint, period date, day int, first_name string, last_name string")
+    found = rating.on_diner_days(charges, charges.where("id IN (1, 4)").select(rating.diner_day()))
+    # Only the bitmaps are shuffled.
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert sorted(r["id"] for r in found.collect()) == [1, 2, 4, 5]
