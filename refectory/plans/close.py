@@ -30,6 +30,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refectory.functions.joins import tasks_for
 from refectory.functions.periods import normalize_periods
 from refectory.operators import rating, reports
 from refectory.plans.billing import BillingRun
@@ -202,5 +203,5 @@ def bill_from_stages(spark: SparkSession, stage_dir: str, inputs: Inputs, period
     periods = normalize_periods(periods)
     tariffs = load_stage(spark, os.path.join(stage_dir, "tariffs"), periods)
     swipes = load_stage(spark, os.path.join(stage_dir, "swipes"), periods)
-    charges = rating.charge_swipes(swipes, inputs.people, tariffs, inputs.exempt_people, rules)
+    charges = rating.charge_swipes(swipes, inputs.people, tariffs, inputs.exempt_people, rules, tasks=tasks_for(swipes))
     return reports.billing_statement(charges, inputs.readers, rules)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refectory.functions.joins import distinct_rows
+from refectory.functions.joins import distinct_rows, tasks_for
 from refectory.functions.periods import normalize_periods
 from refectory.functions.text import is_blank_name
 from refectory.operators import rating
@@ -105,7 +105,7 @@ def current_charges(spark: SparkSession, out_dir: str) -> DataFrame:
     charges = read_batches(spark, os.path.join(out_dir, "charges"))
     if charges is None:
         return spark.createDataFrame([], STREAM_ROW_SCHEMA)
-    return rating.charged_rows(rating.by_diner(charges)).select(*STREAM_ROW_COLUMNS)
+    return rating.charged_rows(rating.by_diner(charges, tasks=tasks_for(charges))).select(*STREAM_ROW_COLUMNS)
 
 
 def current_unknown_cards(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refectory import jobs
-from refectory.functions.joins import bounded_broadcast
+from refectory.functions.joins import bounded_broadcast, tasks_for
 from refectory.operators import analytics, logs, rating, swipes
 from refectory.plans import log_store
 from refectory.sources.tables import Inputs
@@ -46,6 +46,15 @@ def test_charges_shuffle_the_log_once(spark, sf0001):
     assert p.count("Exchange hashpartitioning(period") == 1
 
 
+def test_charges_of_a_long_log_are_shared_by_more_tasks(spark, sf0001, monkeypatch):
+    assert tasks_for(spark.range(1000)) is None
+    assert tasks_for(spark.range(9_000_001)) == 10
+    monkeypatch.setattr("refectory.plans.billing.tasks_for", lambda log: 30)
+    p = plan(jobs.billing_run(spark, sf0001, "long-log", store=["tariffs"]).charges())
+    shuffles = [line for line in p.split("\n") if "Exchange hashpartitioning(period" in line]
+    assert len(shuffles) == 1 and ", 30)" in shuffles[0]
+
+
 def test_rated_rows_are_deduplicated_once(spark, sf0001):
     p = plan(jobs.billing_run(spark, sf0001, "one-distinct", store=["tariffs"]).rated())
     # One DISTINCT of two phases, of the rated rows; none of the swipes before it.
